@@ -1,0 +1,24 @@
+"""Reports and star builds against their reference SQL on the raw tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from cadenza.jobs import warehouse
+from cadenza.jobs.sql import reference_sql
+from tests.conftest import assert_same_rows, duck
+
+ORDERED = ["top_songs", "top_usage_hours", "top_artists", "top_artists_unique_keys", "top_users", "top_users_unique_keys"]
+UNORDERED = ["build_users", "build_songs", "build_artists", "build_time", "run_reports"]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_report_matches_sql(spark, small_dir, name):
+    got = getattr(warehouse, name)(spark, small_dir)
+    assert_same_rows(got, duck(small_dir, reference_sql(name)), ordered=True)
+
+
+@pytest.mark.parametrize("name", UNORDERED)
+def test_build_matches_sql(spark, small_dir, name):
+    got = getattr(warehouse, name)(spark, small_dir)
+    assert_same_rows(got, duck(small_dir, reference_sql(name)))
