@@ -38,22 +38,37 @@ def count_songplays(songplays: DataFrame, by: list[str]) -> DataFrame:
     return songplays.groupBy(*by).agg(F.count(F.lit(1)).alias("plays"))
 
 
+# Fact columns that can be derived from a staged event before it is matched.
 _DERIVED = {
     "hour": lambda: F.hour(epoch_ms_to_start_time("ts")),
+    "day": lambda: epoch_ms_to_start_time("ts").cast("date"),
+    "start_time": lambda: epoch_ms_to_start_time("ts"),
     "user_id": lambda: F.col("userId"),
+    "level": lambda: F.col("level"),
+    "session_id": lambda: F.col("sessionId"),
 }
 
 
-def songplay_counts(events: DataFrame, staging_songs: DataFrame, by: list[str], tolerance: float = 2) -> DataFrame:
+def songplay_counts(
+    events: DataFrame,
+    staging_songs: DataFrame,
+    by: list[str],
+    tolerance: float = 2,
+    matched_only: bool | None = None,
+) -> DataFrame:
     """The same counts as ``count_songplays(build_songplays(...), by)``, computed from staging.
 
-    ``by`` may hold song_id, artist_id, hour and user_id. Plays are counted per play key and
-    ``by`` column before the matching join; matched counts are then summed per ``by``.
+    ``by`` may hold song_id, artist_id and any of the derived fact columns above. Plays are
+    counted per play key and ``by`` column before the matching join; the counts of matched
+    rows are then summed per ``by``. Unmatched plays are kept (with null ids) unless
+    ``matched_only``, which defaults to true when ``by`` holds a catalog id.
     """
     play_side = [c for c in by if c not in ("song_id", "artist_id")]
     p = plays(events).select("song", "artist", "length", *[_DERIVED[c]().alias(c) for c in play_side])
     keyed = p.groupBy("song", "artist", "length", *play_side).agg(F.count(F.lit(1)).alias("n"))
-    how = "inner" if any(c in ("song_id", "artist_id") for c in by) else "left"
+    if matched_only is None:
+        matched_only = any(c in ("song_id", "artist_id") for c in by)
+    how = "inner" if matched_only else "left"
     m = match_plays(keyed, staging_songs, keep=("song_id", "artist_id"), tolerance=tolerance, how=how)
     return m.groupBy(*by).agg(F.sum("n").alias("plays"))
 

@@ -1,0 +1,23 @@
+"""Analyses and checks against their reference SQL, on the regular and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from cadenza.jobs import analytics, checks
+from cadenza.jobs.sql import available, reference_sql
+from tests.conftest import assert_same_rows, duck
+
+JOBS = {**{n: getattr(analytics, n) for n in dir(analytics) if not n.startswith("_")},
+        **{n: getattr(checks, n) for n in dir(checks) if not n.startswith("_")}}
+NAMES = [n for n in available() if n in JOBS]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql(spark, small_dir, name):
+    assert_same_rows(JOBS[name](spark, small_dir), duck(small_dir, reference_sql(name)))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), duck(odd_dir, reference_sql(name)))
