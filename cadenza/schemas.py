@@ -71,7 +71,7 @@ SONGPLAYS = TableSpec(
         ("artist_id", S), ("session_id", I), ("location", S), ("user_agent", S),
     ),
     key="songplay_id",
-    not_null=("songplay_id", "start_time", "user_id"),
+    not_null=("start_time", "user_id"),
     cluster_by="user_id",
     sort_by="start_time",
 )
@@ -80,7 +80,6 @@ USERS = TableSpec(
     "users",
     _struct(("user_id", S), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)),
     key="user_id",
-    not_null=("user_id",),
     sort_by="user_id",
     small=True,
 )
@@ -89,7 +88,6 @@ SONGS = TableSpec(
     "songs",
     _struct(("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", SECONDS)),
     key="song_id",
-    not_null=("song_id",),
     cluster_by="artist_id",
     sort_by="song_id",
 )
@@ -98,7 +96,6 @@ ARTISTS = TableSpec(
     "artists",
     _struct(("artist_id", S), ("name", S), ("location", S), ("latitude", S), ("longitude", S)),
     key="artist_id",
-    not_null=("artist_id",),
     sort_by="artist_id",
     small=True,
 )
