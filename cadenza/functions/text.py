@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.shipping import ship
+
+ship(__name__)
+
 
 def utf8_bytes(c: str | Column) -> Column:
     """Length of a string in UTF-8 bytes (declared widths count bytes, not characters)."""
