@@ -107,3 +107,43 @@ def dedup_listen_log(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_folder(spark, "listen_log_dedup")
     distinct_rows(raw.listen_log(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.schema(raw.RAW["listen_log"]).parquet(out)
+
+
+def _split_at_median(df: DataFrame, col: str):
+    mid = df.agg(F.percentile_approx(col, 0.5, 10_000)).collect()[0][0]
+    return df.where(F.col(col) <= F.lit(mid)), df.where(F.col(col) > F.lit(mid))
+
+
+def users_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the log into the user table in two batches (events up to and after the median
+    time), writing a new state version each time; returns the current users."""
+    from cadenza.plans import upserts as U
+
+    log = raw.listen_log(spark, data_dir)
+    root = new_folder(spark, "users_state")
+    state = spark.createDataFrame([], U.USER_STATE)
+    for i, batch in enumerate(_split_at_median(log, "ts")):
+        merged = U.merge_user_state(state, U.user_state(batch))
+        merged.write.mode("overwrite").parquet(f"{root}/v{i}")
+        state = spark.read.parquet(f"{root}/v{i}")
+    return U.users_view(state)
+
+
+def songs_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges landed song documents into the song table in two arrival windows (up to and after
+    the median arrival); every landing counts and the latest record of each song wins."""
+    from cadenza.plans import upserts as U
+    from cadenza.sources import landing as L
+
+    landing = raw.landing_files(spark, data_dir)
+    root = new_folder(spark, "songs_state")
+    state = None
+    for i, window in enumerate(_split_at_median(landing, "arrived_at")):
+        lines = L.skip_blank(window.where(L.under(L.SONG_PREFIX)), blank_only=False)
+        parsed = L.parse_song_lines(lines, keep=("arrived_at",))
+        batch = U.song_records(parsed.where(F.col("reason").isNull()))
+        state = batch if state is None else U.merge_songs(state, batch)
+        state[0].write.mode("overwrite").parquet(f"{root}/v{i}/latest")
+        state[1].write.mode("overwrite").parquet(f"{root}/v{i}/versions")
+        state = (spark.read.parquet(f"{root}/v{i}/latest"), spark.read.parquet(f"{root}/v{i}/versions"))
+    return U.songs_view(state)

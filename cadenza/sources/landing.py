@@ -156,13 +156,16 @@ def _typed(b: Binding, dtype: T.DataType) -> tuple[Column, Column]:
     return value, present & value.isNull()
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec, bindings: list[Binding], require: tuple[str, ...] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, spec: TableSpec, bindings: list[Binding], require: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed staging columns plus ``reason`` (null when the line is accepted) for every line.
 
     ``require`` names columns that must hold a value (the log time); a line without one is
-    rejected as ``null_ts``.
+    rejected as ``null_ts``. ``keep`` names further line columns to carry along.
     """
-    v = lines.select(*LINE_COLUMNS, "body", F.expr("try_parse_json(body)").alias("_v"))
+    line_cols = (*LINE_COLUMNS, *keep)
+    v = lines.select(*line_cols, "body", F.expr("try_parse_json(body)").alias("_v"))
     # One object per line: the parse succeeds, the value is an object and nothing follows it.
     obj = F.expr("startswith(schema_of_variant(_v), 'OBJECT')") & F.col("body").rlike(r"\}\s*$")
     v = v.withColumn("_obj", F.coalesce(obj, F.lit(False)))
@@ -174,7 +177,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec, bindings: list[Binding], requ
         bads.append(bad)
         if isinstance(types[b.column], T.StringType):
             longs.append(utf8_bytes(F.col(b.column)) > MAX_TEXT_BYTES)
-    staged = v.select(*LINE_COLUMNS, "_obj", *typed, F.array(*[F.coalesce(x, F.lit(False)) for x in bads]).alias("_bad"))
+    staged = v.select(*line_cols, "_obj", *typed, F.array(*[F.coalesce(x, F.lit(False)) for x in bads]).alias("_bad"))
     any_bad = F.exists("_bad", lambda x: x)
     missing = F.lit(False)
     for c in require:
@@ -189,15 +192,15 @@ def parse_lines(lines: DataFrame, spec: TableSpec, bindings: list[Binding], requ
         .when(too_long, F.lit(TOO_LONG))
     )
     cols = [F.when(F.col("_obj"), F.col(c)).alias(c) for c in spec.columns]
-    return staged.select(*LINE_COLUMNS, *cols, reason.alias("reason"))
+    return staged.select(*line_cols, *cols, reason.alias("reason"))
 
 
-def parse_log_lines(lines: DataFrame, paths: list[tuple[int, str]]) -> DataFrame:
-    return parse_lines(lines, STAGING_EVENTS, bindings_from_paths(STAGING_EVENTS, paths), require=("ts",))
+def parse_log_lines(lines: DataFrame, paths: list[tuple[int, str]], keep: tuple[str, ...] = ()) -> DataFrame:
+    return parse_lines(lines, STAGING_EVENTS, bindings_from_paths(STAGING_EVENTS, paths), require=("ts",), keep=keep)
 
 
-def parse_song_lines(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines, STAGING_SONGS, bindings_by_name(STAGING_SONGS))
+def parse_song_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return parse_lines(lines, STAGING_SONGS, bindings_by_name(STAGING_SONGS), keep=keep)
 
 
 def accepted(parsed: DataFrame, spec: TableSpec) -> DataFrame:
