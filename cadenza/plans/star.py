@@ -86,7 +86,12 @@ def build_time(events: DataFrame) -> DataFrame:
     once per second rather than once per event.
     """
     secs = distinct_rows(events.select(epoch_ms_to_start_time("ts").alias("start_time")))
-    return secs.select("start_time", *calendar_parts("start_time"))
+    return build_time_from_seconds(secs)
+
+
+def build_time_from_seconds(seconds: DataFrame) -> DataFrame:
+    """Time rows for distinct whole-second start times."""
+    return seconds.select("start_time", *calendar_parts("start_time"))
 
 
 def build_star(events: DataFrame, staging_songs: DataFrame, id_base: int = 0) -> dict[str, DataFrame]:
