@@ -2,12 +2,12 @@
 
 Files land in storage one line per row of ``landing_files``: log files hold one JSON object per
 line, song files one JSON object each. A file may land several times; only its latest landing
-is its content. Each line is parsed once into Spark's VARIANT type, which keeps the value types
-of the JSON, and every staging column is bound and typed from it:
+is its content. Lines are parsed by Spark's JSON reader with explicit schemas (never
+inferred), and every staging column is bound and typed:
 
 * log lines bind column *i* to the *i*-th path of the path list; song lines bind by key name;
-* text columns take JSON strings as they are, and JSON numbers as their literal text (Spark's
-  parsers would rewrite 57.10000 or 1541105830796.0, so the literal is taken from the line);
+* text columns take JSON strings as they are, and JSON numbers as their literal text (the JSON
+  reader would rewrite 57.10000 or 1541105830796.0, so the literal is taken from the line);
 * integer columns take integers, numbers with a zero fraction and quoted digit strings;
 * second columns take any number or quoted number, truncated toward zero.
 
@@ -111,49 +111,42 @@ def read_path_list(json_paths: DataFrame, width: int) -> list[tuple[int, str]]:
     return [(int(r.position), str(r.json_path)) for r in rows]
 
 
-def _sql_str(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _token_pattern(key: str, value: str) -> str:
+    # The key as a JSON member name (not inside an escaped string), then the start of its value.
+    return r'(?<!\\)"' + re.escape(key) + r'"\s*:\s*' + value
 
 
-def _value(b: Binding) -> Column:
-    return F.expr(f"variant_get(_v, {_sql_str(b.path)})")
+# Text values that may come from a JSON number, boolean, object or array rather than a string.
+_SUSPECT_TEXT = r"^(-?[0-9]|true$|false$|\{|\[)"
 
 
-def _kind(b: Binding) -> Column:
-    # Type of the JSON value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT<..>, ARRAY<..>,
-    # VOID for a JSON null; null when the key is missing.
-    return F.expr(f"schema_of_variant(variant_get(_v, {_sql_str(b.path)}))")
+def _token(key: str, text: Column) -> Column:
+    """The raw start of the key's value in the line, for text that may not come from a JSON
+    string: the whole literal of a number, else its first character; null for other text."""
+    tok = F.regexp_extract(F.col("body"), _token_pattern(key, r"(-?[0-9][0-9.eE+\-]*|.)"), 1)
+    return F.when(text.rlike(_SUSPECT_TEXT), tok)
 
 
-def _number_literal(b: Binding) -> Column:
-    key = b.top_key
-    if key is None:
-        return F.lit(None).cast("string")
-    pattern = '"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.nullif(F.regexp_extract(F.col("body"), pattern, 1), F.lit(""))
+def _text_value(text: Column, tok: Column) -> tuple[Column, Column]:
+    """(value, bad) of a text column from its parsed text and raw token.
 
-
-def _is_number(kind: Column) -> Column:
-    return kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+    JSON strings keep their text; a number keeps its literal digits and a boolean its word;
+    an object or array cannot be text.
+    """
+    nested = F.coalesce(tok.isin("{", "["), F.lit(False))
+    number = F.coalesce(tok.rlike("^-?[0-9]"), F.lit(False))
+    value = F.when(nested, F.lit(None)).when(number, tok).otherwise(text)
+    return value, nested
 
 
-def _typed(b: Binding, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, bad) for one binding; bad is true when a present value cannot be typed."""
-    kind = _kind(b)
-    present = kind.isNotNull() & (kind != F.lit("VOID"))
-    if isinstance(dtype, T.StringType):
-        text = F.when(_is_number(kind), F.coalesce(_number_literal(b), F.expr(f"try_variant_get(_v, {_sql_str(b.path)}, 'string')"))).otherwise(
-            F.expr(f"try_variant_get(_v, {_sql_str(b.path)}, 'string')")
-        )
-        ok = kind.isin("STRING", "BOOLEAN") | _is_number(kind)
-        value = F.when(present & ok, text)
-        return value, present & ~ok
-    dec = F.when(kind.isin("STRING") | _is_number(kind), F.expr(f"try_variant_get(_v, {_sql_str(b.path)}, 'decimal(38,18)')"))
+def _number_value(dtype: T.DataType, text: Column, number: Column) -> tuple[Column, Column]:
+    """(value, bad) of a numeric column: ``number`` is the exact decimal parse, ``text`` the
+    text parse (non-null whenever the key holds a non-null value)."""
     if dtype == SECONDS:
-        value = F.when(dec.isNotNull(), truncate_seconds(dec))
+        value = F.when(number.isNotNull(), truncate_seconds(number))
     else:
-        value = F.when(dec == F.floor(dec), dec.try_cast(dtype))
-    return value, present & value.isNull()
+        value = F.when(number == F.floor(number), number.try_cast(dtype))
+    return value, text.isNotNull() & value.isNull()
 
 
 def parse_lines(
@@ -161,24 +154,53 @@ def parse_lines(
 ) -> DataFrame:
     """Typed staging columns plus ``reason`` (null when the line is accepted) for every line.
 
-    ``require`` names columns that must hold a value (the log time); a line without one is
-    rejected as ``null_ts``. ``keep`` names further line columns to carry along.
+    Each line is parsed twice by Spark's JSON reader: once with every bound key as text, which
+    also marks lines that are not one JSON object, and once with the numeric keys as
+    decimal(38,18), which reads number literals (and quoted numbers) exactly. ``require`` names
+    columns that must hold a value (the log time); a line without one is rejected as
+    ``null_ts``. ``keep`` names further line columns to carry along.
     """
-    line_cols = (*LINE_COLUMNS, *keep)
-    v = lines.select(*line_cols, "body", F.expr("try_parse_json(body)").alias("_v"))
-    # One object per line: the parse succeeds, the value is an object and nothing follows it.
-    obj = F.expr("startswith(schema_of_variant(_v), 'OBJECT')") & F.col("body").rlike(r"\}\s*$")
-    v = v.withColumn("_obj", F.coalesce(obj, F.lit(False)))
+    for b in bindings:
+        if b.top_key is None:
+            raise ValueError(f"only top-level paths such as $['name'] can be bound, got {b.path}")
     types = {f.name: f.dataType for f in spec.schema.fields}
+    keys = list(dict.fromkeys(b.top_key for b in bindings))
+    numeric_keys = list(dict.fromkeys(b.top_key for b in bindings if not isinstance(types[b.column], T.StringType)))
+    as_text = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField("_corrupt", T.StringType())])
+    as_number = T.StructType([T.StructField(k, T.DecimalType(38, 18)) for k in numeric_keys])
+    line_cols = (*LINE_COLUMNS, *keep)
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    v = lines.select(
+        *line_cols,
+        "body",
+        F.from_json("body", as_text, opts).alias("_t"),
+        F.from_json("body", as_number, {"mode": "PERMISSIVE"}).alias("_n"),
+    )
+    # One object per line: it parses, it is an object, and nothing follows it.
+    obj = (
+        F.col("_t").isNotNull()
+        & F.col("_t._corrupt").isNull()
+        & F.col("body").rlike(r"^\s*\{")
+        & F.col("body").rlike(r"\}\s*$")
+    )
+    text_keys = [k for k in keys if k not in numeric_keys or any(
+        b.top_key == k and isinstance(types[b.column], T.StringType) for b in bindings)]
+    tokens = {k: f"_tok{i}" for i, k in enumerate(text_keys)}
+    v = v.select("*", *[_token(k, F.col("_t").getField(k)).alias(t) for k, t in tokens.items()])
     typed, bads, longs = [], [], []
     for b in bindings:
-        value, bad = _typed(b, types[b.column])
-        typed.append(value.alias(b.column))
-        bads.append(bad)
+        text = F.col("_t").getField(b.top_key)
         if isinstance(types[b.column], T.StringType):
+            value, bad = _text_value(text, F.col(tokens[b.top_key]))
             longs.append(utf8_bytes(F.col(b.column)) > MAX_TEXT_BYTES)
-    staged = v.select(*line_cols, "_obj", *typed, F.array(*[F.coalesce(x, F.lit(False)) for x in bads]).alias("_bad"))
-    any_bad = F.exists("_bad", lambda x: x)
+        else:
+            value, bad = _number_value(types[b.column], text, F.col("_n").getField(b.top_key))
+        typed.append(value.alias(b.column))
+        bads.append(bad)
+    any_bad_expr = F.lit(False)
+    for x in bads:
+        any_bad_expr = any_bad_expr | F.coalesce(x, F.lit(False))
+    staged = v.select(*line_cols, F.coalesce(obj, F.lit(False)).alias("_obj"), *typed, any_bad_expr.alias("_bad"))
     missing = F.lit(False)
     for c in require:
         missing = missing | F.col(c).isNull()
@@ -187,12 +209,16 @@ def parse_lines(
         too_long = too_long | F.coalesce(x, F.lit(False))
     reason = (
         F.when(~F.col("_obj"), F.lit(MALFORMED))
-        .when(any_bad, F.lit(BAD_VALUE))
+        .when(F.col("_bad"), F.lit(BAD_VALUE))
         .when(missing, F.lit(NULL_TS))
         .when(too_long, F.lit(TOO_LONG))
     )
     cols = [F.when(F.col("_obj"), F.col(c)).alias(c) for c in spec.columns]
-    return staged.select(*line_cols, *cols, reason.alias("reason"))
+    # The row is emitted through a one-element generator. Filters on its output (accepted or
+    # rejected lines) then stay above the parse: without it, Catalyst would push them down by
+    # inlining the whole validation into the scan filter, evaluating it once per reference.
+    row = F.struct(*cols, reason.alias("reason"))
+    return staged.select(*line_cols, F.inline(F.array(row)))
 
 
 def parse_log_lines(lines: DataFrame, paths: list[tuple[int, str]], keep: tuple[str, ...] = ()) -> DataFrame:
