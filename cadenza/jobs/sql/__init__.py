@@ -26,7 +26,12 @@ def reference_sql(name: str) -> str:
     A job file that starts with SELECT is the final query; one that starts otherwise adds
     further common table expressions before its final query.
     """
-    body = _read(name).strip()
+    return with_warehouse(_read(name))
+
+
+def with_warehouse(body: str) -> str:
+    """``body`` (a final SELECT, or further CTEs and a SELECT) over the shared definitions."""
+    body = body.strip()
     prelude = _read("_warehouse").strip()
     first = body.lstrip("(").split(None, 1)[0].upper()
     joiner = " " if first == "SELECT" else ",\n"

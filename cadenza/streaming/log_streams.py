@@ -3,9 +3,11 @@
 Every job reads its input as a file stream, handles each micro-batch with ordinary DataFrame
 plans inside ``foreachBatch`` and lands the results in ``BatchTable`` sinks under ``root``,
 with its progress in ``root/_checkpoint``. Restarting a job with the same ``root`` resumes
-after the last committed batch. The jobs hold no per-key state in executor memory: what a batch
-must know about earlier batches (rows already emitted, users already in a dimension) is read
-back from the sinks, so rows arriving late, whatever their event time, are never dropped.
+after the last committed batch. No job drops late rows: windows, sessions and daily counts are
+kept as per-batch partial counts on storage and combined when read; the dimensions of the
+star stream skip rows their earlier batches wrote; de-duplication and the running counts use
+Spark's streaming state (on disk, in RocksDB) without a watermark, since copies and late rows
+may arrive at any time.
 
 The ``*_result`` functions compute the current answer from the sinks; after the stream is
 drained it equals the batch job over the whole input.
@@ -43,10 +45,6 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     return spark.readStream.schema(LANDING_FILES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def _schema(df_schema: T.StructType, names: list[str]) -> T.StructType:
-    return T.StructType([df_schema[n] for n in names])
-
-
 def streamed_ids(batch_id: int) -> F.Column:
     """A bigint unique across micro-batches: (batch, partition, row) packed into 63 bits."""
     mono = F.monotonically_increasing_id()
@@ -263,46 +261,55 @@ def play_counts_result(updates: BatchTable) -> DataFrame:
 # -- de-duplication and landed files ---------------------------------------------------------
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk (checkpointed with the query), so a
+    de-duplication state larger than memory stays exact."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def dedup_stream(spark: SparkSession, log_path: str, root: str, max_files: int = 1) -> BatchTable:
-    """Pass each distinct log row once, however late its copy arrives."""
+    """Pass each distinct log row once, however late its copy arrives.
+
+    Spark's streaming ``dropDuplicates`` over all columns remembers every row it has passed in
+    the state store, so a copy is dropped whatever its delay; no watermark is set because
+    copies may come at any time.
+    """
+    use_disk_state(spark)
     out = BatchTable(spark, f"{root}/distinct", LISTEN_LOG)
+    distinct = log_stream(spark, log_path, max_files).dropDuplicates()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out.write(_new_rows(batch, out.read_before(batch_id)), batch_id)
+        out.write(batch, batch_id)
 
-    drain(log_stream(spark, log_path, max_files), handle, f"{root}/_checkpoint", "dedup")
+    drain(distinct, handle, f"{root}/_checkpoint", "dedup")
     return out
 
 
-_SEEN = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("line_no", T.IntegerType()), T.StructField("body_hash", T.StringType())]
-)
-
-
 def landing_ingest_stream(
     spark: SparkSession, landing_path: str, paths: list[tuple[int, str]], root: str, max_files: int = 1
 ) -> dict[str, BatchTable]:
     """Ingest landed log lines into staging and quarantine, skipping any (path, line, body)
-    already taken in, so a file that lands again unchanged adds nothing."""
+    already taken in, so a file that lands again unchanged adds nothing.
+
+    The skip is Spark's streaming ``dropDuplicates`` on (path, line_no, body hash); each batch
+    then parses its new lines exactly as the batch load does.
+    """
+    use_disk_state(spark)
     t = {
         "staging_events": BatchTable(spark, f"{root}/staging_events", STAGING_EVENTS.schema),
         "quarantine": BatchTable(spark, f"{root}/quarantine", QUARANTINE.schema),
-        "seen": BatchTable(spark, f"{root}/seen", _SEEN),
     }
+    lines = L.skip_blank(landing_stream(spark, landing_path, max_files).where(L.under(L.LOG_PREFIX)), blank_only=True)
+    fresh = lines.withColumn("body_hash", F.sha2(F.col("body"), 256)).dropDuplicates(["path", "line_no", "body_hash"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = L.skip_blank(batch.where(L.under(L.LOG_PREFIX)), blank_only=True).withColumn(
-            "body_hash", F.sha2(F.col("body"), 256)
-        )
-        first = lines.groupBy("path", "line_no", "body_hash").agg(
-            F.min_by(F.struct("line_id", "body"), F.struct("arrived_at", "line_id")).alias("f")
-        ).select("path", "line_no", "body_hash", "f.line_id", "f.body")
-        fresh = first.join(t["seen"].read_before(batch_id), ["path", "line_no", "body_hash"], "left_anti").persist()
-        parsed = L.parse_log_lines(fresh, paths)
+        parsed = L.parse_log_lines(batch, paths).persist()
         t["staging_events"].write(L.accepted(parsed, STAGING_EVENTS), batch_id)
         t["quarantine"].write(L.rejected(parsed), batch_id)
-        t["seen"].write(fresh.select("path", "line_no", "body_hash"), batch_id)
-        fresh.unpersist()
+        parsed.unpersist()
 
-    drain(landing_stream(spark, landing_path, max_files), handle, f"{root}/_checkpoint", "landing_ingest")
+    drain(fresh, handle, f"{root}/_checkpoint", "landing_ingest")
     return t

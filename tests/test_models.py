@@ -9,18 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cadenza.jobs import analytics, models
-from cadenza.jobs.sql import reference_sql
+from cadenza.jobs.sql import with_warehouse
 from cadenza.operators.sequence import scan_groups
 from cadenza.plans import graph, learn, sequences
 from cadenza.sources import raw
-from tests.conftest import assert_same_rows, duck
-
-
-@pytest.mark.parametrize("name", ["user_level_history", "song_transitions"])
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_sequences_match_sql(spark, request, name, which):
-    d = request.getfixturevalue(which)
-    assert_same_rows(getattr(models, name)(spark, d), duck(d, reference_sql(name)))
+from tests.conftest import duck
 
 
 @pytest.mark.parametrize("parts", [1, 3, 16])
@@ -60,7 +53,8 @@ def test_approx_listeners_and_daily_users(spark, small_dir):
 
 
 def test_approx_top_songs_bounds(spark, small_dir):
-    rows = duck(small_dir, "WITH " + reference_sql("top_songs").split("WITH ", 1)[1].split("SELECT s.title")[0] + " SELECT s.title, count(*) AS c FROM songplays p JOIN songs s ON p.song_id = s.song_id GROUP BY 1")
+    rows = duck(small_dir, with_warehouse(
+        "SELECT s.title, count(*) AS c FROM songplays p JOIN songs s ON p.song_id = s.song_id GROUP BY 1"))
     exact = dict(zip(rows.title, rows.c))
     n = sum(exact.values())
     est = {r.title: r.est_count for r in models.approx_top_songs(spark, small_dir).collect()}

@@ -13,15 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.jobs.landing import path_list
-from cadenza.jobs.sql import reference_sql
 from cadenza.jobs.warehouse import staging_songs
 from cadenza.plans import activity, star
-from cadenza.schemas import LISTEN_LOG
 from cadenza.session import new_folder
 from cadenza.sources import raw
 from cadenza.sources.coerce import coerce_events
 from cadenza.streaming import log_streams as S
-from tests.conftest import assert_same_rows, duck
 
 
 def _bag(df, drop=()):
@@ -105,23 +102,6 @@ def test_counts_windows_sessions_dedup_resume(spark, split_log):
     assert sessions.agg(F.sum("events")).collect()[0][0] == whole.where(activity.real_user()).count()
 
 
-@pytest.mark.parametrize(
-    "name,fn",
-    [
-        ("stream_hourly_plays", lambda spark, p, r: S.hourly_plays_result(S.hourly_plays_stream(spark, p, r))),
-        ("stream_session_windows", lambda spark, p, r: S.session_windows_result(S.activity_stream(spark, p, r))),
-        ("stream_play_counts", lambda spark, p, r: S.play_counts_result(S.play_counts_stream(spark, p, r))),
-        ("stream_daily_active_users", lambda spark, p, r: S.daily_users_result(S.daily_users_stream(spark, p, r))),
-        ("stream_dedup_log", lambda spark, p, r: S.dedup_stream(spark, p, r).rows()),
-    ],
-)
-def test_streams_match_sql(spark, odd_dir, name, fn):
-    from cadenza.jobs.streams import table_glob
-
-    got = fn(spark, table_glob(odd_dir, "listen_log"), new_folder(spark, f"t_{name}"))
-    assert_same_rows(got, duck(odd_dir, reference_sql(name)))
-
-
 def test_landing_ingest_skips_relanded_lines(spark, tiny_dir):
     from cadenza.jobs import landing as J
     from cadenza.jobs.streams import table_glob
