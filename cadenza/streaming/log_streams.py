@@ -4,10 +4,9 @@ Every job reads its input as a file stream, handles each micro-batch with ordina
 plans inside ``foreachBatch`` and lands the results in ``BatchTable`` sinks under ``root``,
 with its progress in ``root/_checkpoint``. Restarting a job with the same ``root`` resumes
 after the last committed batch. No job drops late rows: windows, sessions and daily counts are
-kept as per-batch partial counts on storage and combined when read; the dimensions of the
-star stream skip rows their earlier batches wrote; de-duplication and the running counts use
-Spark's streaming state (on disk, in RocksDB) without a watermark, since copies and late rows
-may arrive at any time.
+kept as per-batch partial counts on storage and combined when read; de-duplication, the star
+dimensions and the running counts use Spark's streaming state (on disk, in RocksDB) without a
+watermark, since copies and late rows may arrive at any time.
 
 The ``*_result`` functions compute the current answer from the sinks; after the stream is
 drained it equals the batch job over the whole input.
@@ -15,8 +14,6 @@ drained it equals the batch job over the whole input.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +42,15 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     return spark.readStream.schema(LANDING_FILES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk (checkpointed with the query), so a
+    de-duplication state larger than memory stays exact."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def streamed_ids(batch_id: int) -> F.Column:
     """A bigint unique across micro-batches: (batch, partition, row) packed into 63 bits."""
     mono = F.monotonically_increasing_id()
@@ -80,18 +86,16 @@ def songplays_stream(spark: SparkSession, log_path: str, staging_songs: DataFram
     return facts
 
 
-def _new_rows(batch_rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Distinct rows of the batch that no earlier batch wrote (nulls compare equal)."""
-    cols = batch_rows.columns
-    cond = reduce(lambda a, b: a & b, [batch_rows[c].eqNullSafe(earlier[c]) for c in cols])
-    return batch_rows.distinct().join(earlier, cond, "left_anti")
-
-
 def star_tables_stream(
     spark: SparkSession, log_path: str, staging_songs: DataFrame, root: str, max_files: int = 1
 ) -> dict[str, BatchTable]:
-    """Keep all five star tables current: facts appended per batch, users and time extended
-    with the rows they do not hold yet, songs and artists written once from the catalog."""
+    """Keep all five star tables current from the log stream.
+
+    Three streaming queries read the same files: play facts are appended per batch; users and
+    time rows pass Spark's streaming ``dropDuplicates`` (state in RocksDB), so a row already
+    written is never written again; songs and artists are written once from the catalog.
+    """
+    use_disk_state(spark)
     t = {
         "songplays": BatchTable(spark, f"{root}/songplays", SONGPLAYS.schema),
         "users": BatchTable(spark, f"{root}/users", USERS.schema),
@@ -104,19 +108,17 @@ def star_tables_stream(
             t[name].write(build(staging_songs), 0)
     songs = staging_songs.cache()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ev = coerce_events(batch)
+    def facts(batch: DataFrame, batch_id: int) -> None:
         t["songplays"].write(_songplays_of(batch, songs, batch_id), batch_id)
-        t["users"].write(_new_rows(star.build_users(ev), t["users"].read_before(batch_id)), batch_id)
-        secs = ev.select(epoch_ms_to_start_time("ts").alias("start_time")).distinct()
-        known = t["time"].read_before(batch_id).select("start_time")
-        fresh = secs.join(known, "start_time", "left_anti")
-        t["time"].write(star.build_time_from_seconds(fresh), batch_id)
-        batch.unpersist()
-
-    drain(log_stream(spark, log_path, max_files), handle, f"{root}/_checkpoint", "star_tables")
+
+    drain(log_stream(spark, log_path, max_files), facts, f"{root}/_checkpoint/songplays", "star_songplays")
     songs.unpersist()
+
+    users = star.build_users(coerce_events(log_stream(spark, log_path, max_files))).dropDuplicates()
+    drain(users, lambda b, i: t["users"].write(b, i), f"{root}/_checkpoint/users", "star_users")
+
+    seconds = log_stream(spark, log_path, max_files).select(epoch_ms_to_start_time("ts").alias("start_time")).dropDuplicates()
+    drain(seconds, lambda b, i: t["time"].write(star.build_time_from_seconds(b), i), f"{root}/_checkpoint/time", "star_time")
     return t
 
 
@@ -241,6 +243,7 @@ def play_counts_stream(spark: SparkSession, log_path: str, root: str, max_files:
     """Running plays per (song, artist) with Spark's streaming aggregation in update mode: each
     batch lands the groups it changed, with their new totals. The state holds one counter per
     group."""
+    use_disk_state(spark)
     updates = BatchTable(spark, f"{root}/updates", _PLAY_COUNTS)
     counts = log_stream(spark, log_path, max_files).where(is_play()).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays")
@@ -261,15 +264,6 @@ def play_counts_result(updates: BatchTable) -> DataFrame:
 # -- de-duplication and landed files ---------------------------------------------------------
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on executor disk (checkpointed with the query), so a
-    de-duplication state larger than memory stays exact."""
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-
-
 def dedup_stream(spark: SparkSession, log_path: str, root: str, max_files: int = 1) -> BatchTable:
     """Pass each distinct log row once, however late its copy arrives.
 
