@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.calendar import epoch_ms_to_start_time
 from cadenza.jobs.etl import fresh_warehouse
-from cadenza.jobs.landing import parsed_log
+from cadenza.jobs.landing import parsed_log, parsed_songs
 from cadenza.jobs.warehouse import staging_events, staging_songs
 from cadenza.operators.match import match_plays
 from cadenza.plans import etl, star
 from cadenza.plans.layout import broadcast_if_small
-from cadenza.schemas import STAGING_EVENTS
+from cadenza.schemas import STAGING_EVENTS, STAGING_SONGS
 from cadenza.sources import landing as L
 from cadenza.sources import raw
 
@@ -39,11 +39,16 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play facts inserted into the listed columns of the songplays table, read back."""
+    """Play facts of the landed files inserted into the songplays table, read back.
+
+    The facts come from the validated landed lines, as in the load job, so every value fits
+    the declared columns (the raw log holds wider user agents, which the insert would refuse).
+    """
     wh = fresh_warehouse(spark)
     wh.create()
-    facts = star.build_songplays(staging_events(spark, data_dir), staging_songs(spark, data_dir))
-    wh.write("songplays", facts, mode="append")
+    events = L.accepted(parsed_log(spark, data_dir), STAGING_EVENTS).where(F.col("userId").isNotNull())
+    songs = L.accepted(parsed_songs(spark, data_dir), STAGING_SONGS)
+    wh.write("songplays", star.build_songplays(events, songs), mode="append")
     return wh.read("songplays")
 
 
