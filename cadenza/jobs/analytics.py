@@ -90,3 +90,11 @@ def songplays_nearest_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_normalization_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.match_normalization_gain(staging_events(spark, data_dir), staging_songs(spark, data_dir))
+
+
+def session_length_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.session_length_by_level(raw.listen_log(spark, data_dir))
+
+
+def artist_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.artist_daily_reach(staging_events(spark, data_dir), staging_songs(spark, data_dir))

@@ -157,3 +157,23 @@ def churned_users(events: DataFrame, page: str = "Cancellation Confirmation") ->
         epoch_ms_to_start_time("mark_ts").alias("churned_at"),
         *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in counted],
     )
+
+
+def session_length_by_level(events: DataFrame) -> DataFrame:
+    """Per subscription level at session start: sessions, and their mean seconds and plays.
+
+    A session is a (userId, sessionId) pair of a real user; its level is the level of its first
+    row by time (ties: the lowest level), its seconds span its first to last event second.
+    """
+    from cadenza.functions.calendar import floor_seconds
+
+    per_session = events.where(real_user()).groupBy("userId", "sessionId").agg(
+        F.min_by("level", F.struct("ts", "level")).alias("level"),
+        (F.max(floor_seconds("ts")) - F.min(floor_seconds("ts"))).alias("seconds"),
+        F.count_if(is_play()).alias("plays"),
+    )
+    return per_session.groupBy("level").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("seconds").alias("avg_seconds"),
+        F.avg("plays").alias("avg_plays"),
+    )
