@@ -8,10 +8,10 @@ On whole seconds the band |length - duration| < t holds exactly when duration -
 of the integers k with |k| < t. Each catalog record is therefore repeated once per k with the
 key duration - k, and the match becomes a plain equi-join on (title, artist, seconds). That
 gives Catalyst a hash or sort-merge join on three keys, with no post-join filter, and spreads a
-popular title over as many partitions as it has distinct played lengths. Hot keys left after
-that are split by adaptive skew-join handling. The catalog side grows with the catalog, never
-with the log, and is broadcast only when adaptive execution measures it below the broadcast
-threshold.
+popular title over as many partitions as it has distinct played lengths. Keys that are still
+hot are spread over several tasks by salting (``split_hot_keys``). The catalog side grows with
+the catalog, never with the log, and is broadcast only when adaptive execution measures it
+below the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -52,17 +52,36 @@ def match_plays(
     keep: tuple[str, ...] = ("song_id", "artist_id"),
     tolerance: float = 2,
     how: str = "left",
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """Join plays to every matching catalog record.
 
     ``plays`` needs columns song, artist and length (whole seconds); ``catalog`` needs title,
     artist_name and duration (whole seconds) plus the ``keep`` columns, which are added to the
     result. ``how='left'`` keeps unmatched plays once; ``how='inner'`` keeps matches only.
+
+    ``split_hot_keys`` spreads play keys that hold more than one task's share of the plays over
+    several tasks (see ``cadenza.operators.skew``). Use it when ``plays`` holds one row per
+    play; callers that count plays per key first have no hot keys left.
     """
     cat = banded_catalog(catalog, tolerance, keep)
+    secs = F.col("length").cast("decimal(19,0)")
     cond = (
         (F.col("song") == F.col("_m_title"))
         & (F.col("artist") == F.col("_m_artist"))
-        & (F.col("length").cast("decimal(19,0)") == F.col("_m_secs"))
+        & (secs == F.col("_m_secs"))
     )
-    return plays.join(cat, cond, how).drop("_m_title", "_m_artist", "_m_secs")
+    if split_hot_keys:
+        from cadenza.operators.skew import spread_hot_keys
+
+        joined = spread_hot_keys(
+            plays,
+            cat,
+            [F.col("song"), F.col("artist"), secs],
+            [F.col("_m_title"), F.col("_m_artist"), F.col("_m_secs")],
+            cond,
+            how,
+        )
+    else:
+        joined = plays.join(cat, cond, how)
+    return joined.drop("_m_title", "_m_artist", "_m_secs")

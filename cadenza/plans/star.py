@@ -36,7 +36,7 @@ def songplays_without_id(events: DataFrame, staging_songs: DataFrame, tolerance:
         "artist",
         "length",
     )
-    m = match_plays(p, staging_songs, keep=("song_id", "artist_id"), tolerance=tolerance)
+    m = match_plays(p, staging_songs, keep=("song_id", "artist_id"), tolerance=tolerance, split_hot_keys=True)
     return m.select(*[c for c in SONGPLAYS.columns if c != "songplay_id"])
 
 
