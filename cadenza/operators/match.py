@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 MATCH_KEYS = ("song", "artist", "length")
 CATALOG_KEYS = ("title", "artist_name", "duration")
 
+# Banded catalog rows (about 100 bytes each) that may be copied to every task of the match.
+CATALOG_BROADCAST_MAX_ROWS = 500_000
+
 
 def band_offsets(tolerance: float) -> list[int]:
     """Integers k with |k| < tolerance."""
@@ -60,9 +63,11 @@ def match_plays(
     artist_name and duration (whole seconds) plus the ``keep`` columns, which are added to the
     result. ``how='left'`` keeps unmatched plays once; ``how='inner'`` keeps matches only.
 
-    ``split_hot_keys`` spreads play keys that hold more than one task's share of the plays over
-    several tasks (see ``cadenza.operators.skew``). Use it when ``plays`` holds one row per
-    play; callers that count plays per key first have no hot keys left.
+    ``split_hot_keys`` protects a join of one row per play against hot keys: the banded catalog
+    is counted against ``CATALOG_BROADCAST_MAX_ROWS`` and broadcast when within it, so the plays
+    never move; beyond it, play keys holding more than one task's share of the plays are spread
+    over several tasks (see ``cadenza.operators.skew``). Callers that count plays per key first
+    have no hot keys left and leave it off.
     """
     cat = banded_catalog(catalog, tolerance, keep)
     secs = F.col("length").cast("decimal(19,0)")
@@ -71,7 +76,9 @@ def match_plays(
         & (F.col("artist") == F.col("_m_artist"))
         & (secs == F.col("_m_secs"))
     )
-    if split_hot_keys:
+    if split_hot_keys and cat.limit(CATALOG_BROADCAST_MAX_ROWS + 1).count() <= CATALOG_BROADCAST_MAX_ROWS:
+        joined = plays.join(F.broadcast(cat), cond, how)
+    elif split_hot_keys:
         from cadenza.operators.skew import spread_hot_keys
 
         joined = spread_hot_keys(

@@ -44,3 +44,16 @@ def test_hot_key_reaches_several_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_salted_and_broadcast_matches_agree(spark, small_dir, monkeypatch):
+    import cadenza.operators.match as match
+    from cadenza.jobs.warehouse import staging_events, staging_songs
+    from cadenza.plans import star
+
+    ev, ss = staging_events(spark, small_dir), staging_songs(spark, small_dir)
+    broadcast = Counter(map(tuple, star.songplays_without_id(ev, ss).collect()))
+    monkeypatch.setattr(match, "CATALOG_BROADCAST_MAX_ROWS", 10)
+    salted_plan = star.songplays_without_id(ev, ss)
+    assert "BroadcastHashJoin" in salted_plan._jdf.queryExecution().executedPlan().toString()
+    assert Counter(map(tuple, salted_plan.collect())) == broadcast
