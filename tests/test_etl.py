@@ -113,3 +113,18 @@ def test_songplay_ids_unique(spark, small_dir):
     sp = W.build_songplays(spark, small_dir)
     assert sp.columns == SONGPLAYS.columns
     assert sp.count() == sp.select("songplay_id").distinct().count()
+
+
+def test_resume_replaces_half_written_output(spark, tiny_dir):
+    landing, paths = raw.landing_files(spark, tiny_dir), raw.json_paths(spark, tiny_dir)
+    one = Warehouse(spark, new_folder(spark, "once"))
+    one.reset()
+    etl.run_etl(one, landing, paths)
+    wh = Warehouse(spark, new_folder(spark, "halfway"))
+    wh.reset()
+    with pytest.raises(etl.StopRequested):
+        etl.run_etl(wh, landing, paths, run_id="r", stop_after="songplays")
+    # Stray rows in the unfinished table, as a write cut off midway would leave them.
+    wh.read("songplays").limit(5).write.mode("append").parquet(wh.location("songplays"))
+    etl.run_etl(wh, landing, paths, run_id="r", resume=True)
+    assert _bag(wh.read("songplays"), ("songplay_id",)) == _bag(one.read("songplays"), ("songplay_id",))
