@@ -4,7 +4,7 @@ Each warehouse lives in one folder (under the session's ``spark.checkpoint.dir``
 and one catalog database. Tables are external Parquet tables at fixed locations inside the
 folder, so a new session re-registers them over the same files and a restarted job sees what
 an earlier run wrote. Writes go through ``insertInto`` (positional, in table column order) and
-are checked against the table's declared constraints first, because Spark enforces neither
+check the table's declared constraints while they write, because Spark enforces neither
 NOT NULL nor text widths on Parquet.
 """
 
@@ -12,12 +12,31 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from cadenza.plans.quality import enforce_constraints, table_counts
-from cadenza.schemas import ALL_TABLES, STAGING, WAREHOUSE, TableSpec
+from pyspark.sql import types as T
+
+from cadenza.functions.text import utf8_bytes
+from cadenza.plans.quality import table_counts
+from cadenza.schemas import ALL_TABLES, MAX_TEXT_BYTES, STAGING, WAREHOUSE, TableSpec
+
+
+def checked_column(spec: TableSpec, field: T.StructField, widths: bool) -> Column:
+    """The column, or a runtime error naming the table and column when its value would break a
+    declared NOT NULL or (with ``widths``) the declared text width."""
+    c = F.col(field.name).cast(field.dataType)
+    bad = F.lit(False)
+    problems = []
+    if field.name in spec.not_null:
+        bad = bad | c.isNull()
+        problems.append("null")
+    if widths and isinstance(field.dataType, T.StringType):
+        bad = bad | F.coalesce(utf8_bytes(c) > MAX_TEXT_BYTES, F.lit(False))
+        problems.append(f"over {MAX_TEXT_BYTES} bytes")
+    if not problems:
+        return c.alias(field.name)
+    msg = f"{spec.name}.{field.name}: a {' or '.join(problems)} value blocks the write"
+    return F.when(bad, F.raise_error(F.lit(msg)).cast(field.dataType)).otherwise(c).alias(field.name)
 
 
 class Warehouse:
@@ -61,22 +80,20 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite", check: bool = True) -> None:
-        """Append or overwrite ``table`` with ``df`` after checking its constraints.
+        """Append or overwrite ``table`` with ``df``, in table column order.
 
-        The rows are persisted once, so the check and the write read the same computed rows
-        instead of evaluating the plan twice.
+        With ``check``, the write fails at the first value that breaks a declared NOT NULL or,
+        for staging tables, the declared text width: the check runs inside the writing tasks, in
+        the same single pass over the rows. A failed load step is not recorded as finished, so
+        a restart writes the table again.
         """
         spec = ALL_TABLES[table]
-        rows = df.select(*[F.col(c).cast(f.dataType).alias(c) for c, f in zip(spec.columns, spec.schema.fields)])
-        if check and (spec.not_null or spec in STAGING):
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                enforce_constraints(rows, spec)
-                rows.write.insertInto(self.name(table), overwrite=(mode == "overwrite"))
-            finally:
-                rows.unpersist()
+        widths = check and spec in STAGING
+        if check:
+            cols = [checked_column(spec, f, widths) for f in spec.schema.fields]
         else:
-            rows.write.insertInto(self.name(table), overwrite=(mode == "overwrite"))
+            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+        df.select(*cols).write.insertInto(self.name(table), overwrite=(mode == "overwrite"))
 
     def counts(self, tables: list[str] | None = None) -> DataFrame:
         names = tables or [s.name for s in WAREHOUSE]

@@ -128,3 +128,18 @@ def test_resume_replaces_half_written_output(spark, tiny_dir):
     wh.read("songplays").limit(5).write.mode("append").parquet(wh.location("songplays"))
     etl.run_etl(wh, landing, paths, run_id="r", resume=True)
     assert _bag(wh.read("songplays"), ("songplay_id",)) == _bag(one.read("songplays"), ("songplay_id",))
+
+
+def test_constraint_violation_blocks_the_write(spark):
+    from cadenza.schemas import STAGING_EVENTS
+
+    wh = Warehouse(spark, new_folder(spark, "blocked"))
+    wh.create()
+    row = {c: None for c in STAGING_EVENTS.columns}
+    good = spark.createDataFrame([tuple({**row, "ts": 1}.values())], STAGING_EVENTS.schema)
+    wh.write("staging_events", good)
+    # Made-up rows: a missing log time and an over-wide user agent.
+    for bad in ({**row}, {**row, "ts": 2, "userAgent": "é" * 101}):
+        with pytest.raises(Exception, match="blocks the write"):
+            wh.write("staging_events", spark.createDataFrame([tuple(bad.values())], STAGING_EVENTS.schema), mode="append")
+    assert wh.read("staging_events").count() == 1
