@@ -36,7 +36,3 @@ def with_warehouse(body: str) -> str:
     first = body.lstrip("(").split(None, 1)[0].upper()
     joiner = " " if first == "SELECT" else ",\n"
     return f"WITH {prelude}{joiner}{body}"
-
-
-def all_reference_sql() -> dict[str, str]:
-    return {n: reference_sql(n) for n in available()}

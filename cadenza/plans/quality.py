@@ -3,7 +3,8 @@ integrity and re-delivered log rows.
 
 Spark does not enforce NOT NULL, PRIMARY KEY or the byte width of text columns on Parquet
 tables, so these checks state them as aggregates: each is a single scan per table with partial
-aggregation, and the constraint check runs before every staging write and blocks it.
+aggregation. Writes into warehouse tables enforce the same constraints while they write
+(``cadenza.sources.tables``).
 """
 
 from __future__ import annotations
@@ -64,18 +65,6 @@ def constraint_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-class ConstraintViolation(Exception):
-    """Raised when a write would store values its table declares impossible."""
-
-
-def enforce_constraints(df: DataFrame, spec: TableSpec) -> None:
-    """Fail before writing ``df`` into ``spec`` if any blocking count is non-zero."""
-    bad = constraint_counts(df, spec).where("blocking").collect()
-    if bad:
-        detail = ", ".join(f"{r.column_name}: {r.null_count} null, {r.over_length_count} too long" for r in bad)
-        raise ConstraintViolation(f"{spec.name} blocked: {detail}")
-
-
 def _key_text(df: DataFrame, key: str) -> F.Column:
     t = df.schema[key].dataType
     if isinstance(t, (T.TimestampNTZType, T.TimestampType)):

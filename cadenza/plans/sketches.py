@@ -77,8 +77,9 @@ def approx_top_titles(weighted: DataFrame, k: int = 999, share: float = 0.0075)
     title with at least 1% of N is reported and none below 0.5%.
     """
     summaries = weighted.mapInPandas(_misra_gries(k, "title", "n"), "title string, est double, is_total boolean")
-    merged = summaries.groupBy("title", "is_total").agg(F.sum("est").alias("est"))
-    merged = merged.persist()
+    # The merged summary holds at most k rows per task; it is checkpointed so the data is read
+    # once for both the total and the report.
+    merged = summaries.groupBy("title", "is_total").agg(F.sum("est").alias("est")).checkpoint(eager=True)
     total = merged.where("is_total").agg(F.sum("est").alias("n")).collect()[0].n or 0.0
     cutoff = share * total
     out = merged.where(~F.col("is_total") & (F.col("est") >= F.lit(cutoff))).select("title", F.col("est").alias("est_count"))
