@@ -149,6 +149,19 @@ def _number_value(dtype: T.DataType, text: Column, number: Column) -> tuple[Colu
     return value, text.isNotNull() & value.isNull()
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Lines spread over at least the cluster's default parallelism.
+
+    Parsing is CPU-bound and runs where the lines are read; a small input read by a few scan
+    tasks (a short arrival window, one small file) is spread round-robin first. Large inputs
+    already have more scan tasks than cores and are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_lines(
     lines: DataFrame, spec: TableSpec, bindings: list[Binding], require: tuple[str, ...] = (), keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -239,9 +252,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def log_lines(landing: DataFrame) -> DataFrame:
     """Log lines to load: latest landing of each log file, blank lines skipped."""
-    return skip_blank(latest_landing(landing, LOG_PREFIX), blank_only=True)
+    return spread_for_parsing(skip_blank(latest_landing(landing, LOG_PREFIX), blank_only=True))
 
 
 def song_lines(landing: DataFrame) -> DataFrame:
     """Song documents to load: latest landing of each song file, empty bodies skipped."""
-    return skip_blank(latest_landing(landing, SONG_PREFIX), blank_only=False)
+    return spread_for_parsing(skip_blank(latest_landing(landing, SONG_PREFIX), blank_only=False))
