@@ -143,3 +143,15 @@ def test_constraint_violation_blocks_the_write(spark):
         with pytest.raises(Exception, match="blocks the write"):
             wh.write("staging_events", spark.createDataFrame([tuple(bad.values())], STAGING_EVENTS.schema), mode="append")
     assert wh.read("staging_events").count() == 1
+
+
+def test_end_to_end_answers_equal_reports_over_landed_staging(spark, small_dir):
+    from cadenza.plans import reports as R
+
+    ev = J.load_log_json_paths(spark, small_dir).where(F.col("userId").isNotNull())
+    ss = J.load_song_json_auto(spark, small_dir)
+    t = star.build_star(ev, ss)
+    t["users"] = star.build_users(J.load_log_json_paths(spark, small_dir))
+    t["time"] = star.build_time(J.load_log_json_paths(spark, small_dir))
+    expected = R.run_reports(t["songplays"], t["songs"], t["artists"], t["users"], t["time"]).collect()
+    assert sorted(E.warehouse_end_to_end(spark, small_dir).collect()) == sorted(expected)
