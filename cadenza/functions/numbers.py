@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from cadenza.schemas import SECONDS
 
 
-def truncate_seconds(c: str | Column) -> Column:
-    """A number of seconds truncated toward zero to decimal(18,0): 239.9 gives 239, -1.5 gives -1.
+def truncate_seconds(c: str | Column, rounding: str = "truncate") -> Column:
+    """A number of seconds as whole seconds, decimal(18,0).
 
-    Going through decimal(38,18) keeps the digits exact before the fraction is dropped, so a
-    Spark cast (which would round) never decides which plays fall inside the matching band.
+    ``rounding='truncate'`` (the default) drops the fraction toward zero: 239.9 gives 239 and
+    -1.5 gives -1. ``rounding='half_up'`` rounds halves away from zero: 239.5 gives 240. Going
+    through decimal(38,18) keeps the digits exact before the fraction goes, so the choice, not
+    an implicit cast, decides which plays fall inside the matching band.
     """
     x = F.col(c) if isinstance(c, str) else c
     d = x.cast("decimal(38,18)")
+    if rounding == "half_up":
+        return F.round(d, 0).cast(SECONDS)
+    if rounding != "truncate":
+        raise ValueError(f"rounding must be 'truncate' or 'half_up', not {rounding!r}")
     # floor for non-negative values and ceil for negative ones is truncation toward zero.
     return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).cast(SECONDS)
 

@@ -15,10 +15,10 @@ from cadenza.functions.numbers import truncate_seconds
 from cadenza.schemas import STAGING_EVENTS, STAGING_SONGS
 
 
-def coerce_events(log: DataFrame) -> DataFrame:
+def coerce_events(log: DataFrame, rounding: str = "truncate") -> DataFrame:
     """staging_events rows from log rows, one for one, repeats kept."""
     casts = {
-        "length": truncate_seconds("length"),
+        "length": truncate_seconds("length", rounding),
         "registration": F.col("registration").cast("decimal(38,18)").cast("bigint"),
     }
     return log.select(
@@ -29,11 +29,11 @@ def coerce_events(log: DataFrame) -> DataFrame:
     )
 
 
-def coerce_songs(catalog: DataFrame) -> DataFrame:
+def coerce_songs(catalog: DataFrame, rounding: str = "truncate") -> DataFrame:
     """staging_songs rows from catalog records, durations in whole seconds."""
     return catalog.select(
         *[
-            (truncate_seconds("duration") if f.name == "duration" else F.col(f.name).cast(f.dataType)).alias(f.name)
+            (truncate_seconds("duration", rounding) if f.name == "duration" else F.col(f.name).cast(f.dataType)).alias(f.name)
             for f in STAGING_SONGS.schema.fields
         ]
     )

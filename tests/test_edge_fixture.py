@@ -119,3 +119,18 @@ def test_landed_round_trip_and_append_rerun(spark):
     ids = wh.read("songplays").select("songplay_id")
     assert ids.count() == ids.distinct().count()
     assert wh.read("staging_events").where(F.col("length").isNull()).count() == 2 * 3
+
+
+def test_rounding_choice_changes_the_band(spark):
+    from cadenza.functions.numbers import truncate_seconds
+
+    vals = spark.createDataFrame([(200.9,), (239.5,), (-1.5,), (None,)], "x double")
+    got = [(r.t, r.h) for r in vals.select(truncate_seconds("x").alias("t"), truncate_seconds("x", "half_up").alias("h")).collect()]
+    assert [(None if t is None else int(t), None if h is None else int(h)) for t, h in got] == [(200, 201), (239, 240), (-1, -2), (None, None)]
+    log = spark.createDataFrame([tuple(_event_row(e)[c] for c in LISTEN_LOG.fieldNames()) for e in EVENTS], LISTEN_LOG)
+    cat = spark.createDataFrame([tuple(_song_row(s)[c] for c in SONG_CATALOG.fieldNames()) for s in SONGS], SONG_CATALOG)
+    rounded = star.songplays_without_id(coerce_events(log, "half_up"), coerce_songs(cat, "half_up"))
+    # Rounded, the second play (199.0 against 200.9) is 2 seconds from S1 and no longer matches.
+    assert rounded.where("song_id IS NOT NULL").count() == 4
+    with pytest.raises(ValueError):
+        truncate_seconds("x", "banker")
