@@ -42,3 +42,17 @@ def test_start_times_ignore_the_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == la
+
+
+def test_landing_times_ignore_the_session_zone(spark, small_dir):
+    from cadenza.jobs import landing
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = (_bag(landing.late_file_arrivals(spark, small_dir)), _bag(landing.landed_file_inventory(spark, small_dir)))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        la = (_bag(landing.late_file_arrivals(spark, small_dir)), _bag(landing.landed_file_inventory(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == la
