@@ -7,7 +7,7 @@ without putting any one user's rows into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.calendar import epoch_ms_to_start_time
@@ -20,20 +20,20 @@ from cadenza.plans.star import PLAY_PAGE, songplays_without_id
 def user_level_history(events: DataFrame) -> DataFrame:
     """One row per run of unchanged level per user, with validity interval and event count.
 
-    Run starts are found by the skew-safe scan over all of a user's rows. The runs themselves
-    are few per user (one per level change), so the step from a run to the next one is an
-    ordinary window over run starts.
+    Run starts are found by the skew-safe scan over all of a user's rows; a second scan over
+    the run starts numbers them, and each run meets the next one by an equi-join on
+    (user, run number + 1), which spreads even one user's many runs over many tasks.
     """
     rows = events.where(real_user()).select("userId", "ts", "level")
     s = scan_groups(rows, ["userId"], ["ts", "level"], carry=["level"])
     starts = s.where((F.col("pos") == 0) | ~F.col("level").eqNullSafe(F.col("prev_level")))
     starts = starts.select("userId", "ts", "level", F.col("pos").alias("row_pos"))
-    w = Window.partitionBy("userId").orderBy("ts", "level")
-    runs = starts.select(
-        "*", F.lead("ts").over(w).alias("next_ts"), F.lead("row_pos").over(w).alias("next_pos")
+    runs = scan_groups(starts, ["userId"], ["ts", "level"]).withColumnRenamed("pos", "run")
+    following = runs.select(
+        "userId", (F.col("run") - 1).alias("run"), F.col("ts").alias("next_ts"), F.col("row_pos").alias("next_pos")
     )
     totals = rows.groupBy("userId").agg(F.count(F.lit(1)).alias("total"))
-    j = runs.join(totals, "userId")
+    j = runs.join(following, ["userId", "run"], "left").join(totals, "userId")
     return j.select(
         F.col("userId").alias("user_id"),
         "level",
