@@ -76,18 +76,17 @@ def match_plays(
         & (F.col("artist") == F.col("_m_artist"))
         & (secs == F.col("_m_secs"))
     )
-    if split_hot_keys and cat.limit(CATALOG_BROADCAST_MAX_ROWS + 1).count() <= CATALOG_BROADCAST_MAX_ROWS:
-        joined = plays.join(F.broadcast(cat), cond, how)
-    elif split_hot_keys:
-        from cadenza.operators.skew import spread_hot_keys
+    if split_hot_keys:
+        from cadenza.operators.skew import skew_safe_join
 
-        joined = spread_hot_keys(
+        joined = skew_safe_join(
             plays,
             cat,
             [F.col("song"), F.col("artist"), secs],
             [F.col("_m_title"), F.col("_m_artist"), F.col("_m_secs")],
             cond,
             how,
+            CATALOG_BROADCAST_MAX_ROWS,
         )
     else:
         joined = plays.join(cat, cond, how)

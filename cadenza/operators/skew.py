@@ -66,3 +66,23 @@ def spread_hot_keys(
 
     joined = b.join(s, condition & (F.col(SALT) == F.col("_small_salt")), how)
     return joined.drop(SALT, "_small_salt")
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_keys: list[Column],
+    small_keys: list[Column],
+    condition: Column,
+    how: str,
+    max_broadcast_rows: int,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Join a large side to a side counted against ``max_broadcast_rows``.
+
+    Within the bound the small side is broadcast and the large side never moves, so no key can
+    be skewed; beyond it, the hot keys of the large side are spread (``spread_hot_keys``).
+    """
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), condition, how)
+    return spread_hot_keys(big, small, big_keys, small_keys, condition, how, partitions)

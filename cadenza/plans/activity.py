@@ -114,6 +114,23 @@ def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "active_users")
 
 
+# Marked users (one row each) that may be copied to every task of the join with the log.
+MARKS_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def _rows_up_to_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Log rows joined to their user's mark time. A very active user would put all their rows
+    into one task of a shuffle join, so the join is skew-safe: a broadcast of the marks within
+    a row bound, else hot users spread over several tasks."""
+    from cadenza.operators.skew import skew_safe_join
+
+    m = marks.select(F.col("userId").alias("_mark_user"), "mark_ts")
+    return skew_safe_join(
+        rows, m, [F.col("userId")], [F.col("_mark_user")], F.col("userId") == F.col("_mark_user"), "inner",
+        MARKS_BROADCAST_MAX_ROWS,
+    ).drop("_mark_user")
+
+
 def _first_page_ts(events: DataFrame, page: str) -> DataFrame:
     """Per real user: the smallest ts of a row on ``page`` (users without one are absent) and
     the smallest ts of any row."""
@@ -126,8 +143,7 @@ def _first_page_ts(events: DataFrame, page: str) -> DataFrame:
 def upgrade_conversions(events: DataFrame, page: str = "Submit Upgrade") -> DataFrame:
     marks = _first_page_ts(events, page)
     before = (
-        events.where(is_play()).select("userId", "ts")
-        .join(marks.select("userId", "mark_ts"), "userId")
+        _rows_up_to_mark(events.where(is_play()).select("userId", "ts"), marks)
         .where(F.col("ts") < F.col("mark_ts"))
         .groupBy("userId")
         .agg(F.count(F.lit(1)).alias("plays_before"))
@@ -144,8 +160,7 @@ def churned_users(events: DataFrame, page: str = "Cancellation Confirmation") ->
     marks = _first_page_ts(events, page)
     counted = {"plays": PLAY_PAGE, "thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "adverts": "Roll Advert"}
     upto = (
-        events.where(F.col("page").isin(*counted.values())).select("userId", "ts", "page")
-        .join(marks.select("userId", "mark_ts"), "userId")
+        _rows_up_to_mark(events.where(F.col("page").isin(*counted.values())).select("userId", "ts", "page"), marks)
         .where(F.col("ts") <= F.col("mark_ts"))
         .groupBy("userId")
         .agg(*[F.count_if(F.col("page") == p).alias(n) for n, p in counted.items()])

@@ -57,3 +57,16 @@ def test_salted_and_broadcast_matches_agree(spark, small_dir, monkeypatch):
     salted_plan = star.songplays_without_id(ev, ss)
     assert "BroadcastHashJoin" in salted_plan._jdf.queryExecution().executedPlan().toString()
     assert Counter(map(tuple, salted_plan.collect())) == broadcast
+
+
+def test_marked_user_joins_agree_when_salted(spark, small_dir, monkeypatch):
+    import cadenza.plans.activity as activity
+    from cadenza.sources import raw
+
+    log = raw.listen_log(spark, small_dir)
+    expected = (Counter(map(tuple, activity.upgrade_conversions(log).collect())),
+                Counter(map(tuple, activity.churned_users(log).collect())))
+    monkeypatch.setattr(activity, "MARKS_BROADCAST_MAX_ROWS", 1)
+    salted = (Counter(map(tuple, activity.upgrade_conversions(log).collect())),
+              Counter(map(tuple, activity.churned_users(log).collect())))
+    assert salted == expected and sum(expected[0].values()) > 0
