@@ -3,10 +3,16 @@
     python -m cadenza list
     python -m cadenza run top_songs /data/raw
     python -m cadenza run run_etl /data/raw --output /data/out/etl_counts
-    spark-submit --py-files cadenza.zip -m cadenza run run_reports /data/raw
 
-``run`` prints the first rows of the result, or writes the whole result as Parquet with
-``--output``. Jobs that write tables put them under ``spark.checkpoint.dir``.
+    python -m cadenza reset --warehouse /data/wh
+    python -m cadenza load /data/raw --warehouse /data/wh [--mode append] [--resume RUN_ID]
+    python -m cadenza reports --warehouse /data/wh
+
+``run`` prints the first rows of a job's result, or writes the whole result as Parquet with
+``--output``; jobs that write tables put them under ``spark.checkpoint.dir``. ``reset``, ``load``
+and ``reports`` work on one long-lived warehouse folder: drop and recreate its tables, load
+landed files into it (overwrite by default, append to load again without a reset, resume a
+stopped run by its id), and answer the four standard questions over its tables.
 """
 
 from __future__ import annotations
@@ -49,8 +55,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding the raw tables as <table>.parquet")
     run.add_argument("--output", help="write the whole result here as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to print when not writing")
+    reset = sub.add_parser("reset", help="drop and recreate the warehouse tables")
+    reset.add_argument("--warehouse", required=True)
+    load = sub.add_parser("load", help="load landed files into the warehouse")
+    load.add_argument("data_dir", help="folder holding landing_files.parquet and json_paths.parquet")
+    load.add_argument("--warehouse", required=True)
+    load.add_argument("--mode", choices=("overwrite", "append"), default="overwrite")
+    load.add_argument("--resume", metavar="RUN_ID", help="resume the stopped run with this id")
+    load.add_argument("--run-id", help="id of this run, to resume it if it stops")
+    load.add_argument("--continue-on-error", action="store_true", help="go on after a failed table")
+    reports = sub.add_parser("reports", help="answer the four standard questions over the warehouse")
+    reports.add_argument("--warehouse", required=True)
     args = parser.parse_args(argv)
 
+    if args.command in ("reset", "load", "reports"):
+        return _warehouse_command(args)
+
     table = jobs()
     if args.command == "list":
         for name in sorted(table):
@@ -72,3 +92,33 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result.show(args.rows, truncate=False)
     return 0
+
+
+def _warehouse_command(args: argparse.Namespace) -> int:
+    from pyspark.sql import SparkSession
+
+    from cadenza.plans import etl
+    from cadenza.plans import reports as R
+    from cadenza.session import configure
+    from cadenza.sources import raw
+    from cadenza.sources.tables import Warehouse
+
+    spark = configure(SparkSession.builder.appName(f"cadenza {args.command}").getOrCreate())
+    wh = Warehouse(spark, args.warehouse)
+    if args.command == "reset":
+        result = wh.reset()
+    elif args.command == "load":
+        result = etl.run_etl(
+            wh,
+            raw.landing_files(spark, args.data_dir),
+            raw.json_paths(spark, args.data_dir),
+            mode=args.mode,
+            run_id=args.resume or args.run_id,
+            resume=args.resume is not None,
+            on_error="continue" if args.continue_on_error else "raise",
+        )
+    else:
+        wh.create()
+        result = R.run_reports(wh.read("songplays"), wh.read("songs"), wh.read("artists"), wh.read("users"), wh.read("time"))
+    result.show(100, truncate=False)
+    return 0

@@ -18,3 +18,16 @@ def test_runs_a_job(spark, tiny_dir, capsys, tmp_path):
     out = str(tmp_path / "daily")
     assert cli.main(["run", "daily_active_users", tiny_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_reset_load_and_report_one_warehouse(spark, tiny_dir, capsys):
+    from cadenza.jobs import etl
+    from cadenza.session import new_folder
+
+    root = new_folder(spark, "cli_wh")
+    assert cli.main(["reset", "--warehouse", root]) == 0
+    assert cli.main(["load", tiny_dir, "--warehouse", root]) == 0
+    assert cli.main(["reports", "--warehouse", root]) == 0
+    out = capsys.readouterr().out
+    for row in etl.warehouse_end_to_end(spark, tiny_dir).collect():
+        assert row.question in out and str(row.value) in out
