@@ -155,3 +155,15 @@ def test_end_to_end_answers_equal_reports_over_landed_staging(spark, small_dir):
     t["time"] = star.build_time(J.load_log_json_paths(spark, small_dir))
     expected = R.run_reports(t["songplays"], t["songs"], t["artists"], t["users"], t["time"]).collect()
     assert sorted(E.warehouse_end_to_end(spark, small_dir).collect()) == sorted(expected)
+
+
+def test_bucketed_facts_group_by_user_without_a_shuffle(spark, tiny_dir):
+    from cadenza.plans.layout import publish_star
+
+    tables = star.build_star(W.staging_events(spark, tiny_dir), W.staging_songs(spark, tiny_dir))
+    root = new_folder(spark, "layout")
+    publish_star(spark, {"songplays": tables["songplays"]}, root, "layout_" + root.rsplit("-", 1)[-1], buckets=4)
+    facts = spark.table("layout_" + root.rsplit("-", 1)[-1] + ".songplays")
+    plan = facts.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert facts.count() == tables["songplays"].count()
