@@ -21,22 +21,27 @@ def staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play fact table: every play with each catalog record it matches, unmatched plays once."""
     return star.build_songplays(staging_events(spark, data_dir), staging_songs(spark, data_dir))
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension: distinct listener attribute sets over all events."""
     return star.build_users(staging_events(spark, data_dir))
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song dimension: distinct song records of the catalog, durations in whole seconds."""
     return star.build_songs(staging_songs(spark, data_dir))
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist dimension: distinct artist attribute sets of the catalog."""
     return star.build_artists(staging_songs(spark, data_dir))
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension: every distinct event second with its calendar parts."""
     return star.build_time(staging_events(spark, data_dir))
 
 
@@ -47,6 +52,7 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_usage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five hours of day with the most played catalog seconds."""
     ev, ss = staging_events(spark, data_dir), staging_songs(spark, data_dir)
     return R.top_usage_hours_from_counts(R.songplay_counts(ev, ss, ["song_id", "hour"]), star.build_songs(ss))
 
@@ -58,10 +64,12 @@ def _top_artists(spark: SparkSession, data_dir: str, unique_keys: bool) -> DataF
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five artist names with the most played catalog seconds."""
     return _top_artists(spark, data_dir, False)
 
 
 def top_artists_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five artist names by played seconds, each (artist id, name) counted once."""
     return _top_artists(spark, data_dir, True)
 
 
@@ -71,10 +79,12 @@ def _top_users(spark: SparkSession, data_dir: str, unique_keys: bool) -> DataFra
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users with the most play records, unmatched plays included."""
     return _top_users(spark, data_dir, False)
 
 
 def top_users_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users by play records, each play counted once."""
     return _top_users(spark, data_dir, True)
 
 
