@@ -31,3 +31,15 @@ def test_reset_load_and_report_one_warehouse(spark, tiny_dir, capsys):
     out = capsys.readouterr().out
     for row in etl.warehouse_end_to_end(spark, tiny_dir).collect():
         assert row.question in out and str(row.value) in out
+
+
+def test_load_twice_in_append_mode_doubles_staging(spark, tiny_dir, capsys):
+    from cadenza.session import new_folder
+    from cadenza.sources.tables import Warehouse
+
+    root = new_folder(spark, "cli_append")
+    assert cli.main(["reset", "--warehouse", root]) == 0
+    assert cli.main(["load", tiny_dir, "--warehouse", root, "--mode", "append"]) == 0
+    once = Warehouse(spark, root).read("staging_events").count()
+    assert cli.main(["load", tiny_dir, "--warehouse", root, "--mode", "append"]) == 0
+    assert Warehouse(spark, root).read("staging_events").count() == 2 * once > 0
