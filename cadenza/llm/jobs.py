@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import packing, suffix_dedup, top_k, url_filter, warc
+from cadenza.llm import decontaminate, ngram_join, packing, page_text, suffix_dedup, top_k, toxicity, url_filter, warc
 from cadenza.sources.raw import table_path
 
+TOXIC = 0.3
 RULES = [
     url_filter.Rule("allow", "com", "/"),
     url_filter.Rule("block", "example.com", "/en/"),
@@ -27,6 +28,24 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def held_out() -> Column:
+    """A quarter of all documents, by their id, whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
+    labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.learn(table(spark, data_dir, "documents").select("doc_id", "text"), labels)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and toxic words; ``predicted`` marks those from ``TOXIC`` on."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.tag(documents, toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "toxic_spans")
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token pieces, placed in as few sequences of 1024 tokens as possible."""
     return packing.pack(table(spark, data_dir, "documents"), tokenizer_path())
@@ -60,3 +79,21 @@ def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of similar documents that each document belongs to, and how many it is similar to."""
+    return ngram_join.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract_text(table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item inside every document, one row per pair."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_leaks(documents, table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
