@@ -21,8 +21,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MATCH_KEYS = ("song", "artist", "length")
-CATALOG_KEYS = ("title", "artist_name", "duration")
 
 # Banded catalog rows (about 100 bytes each) that may be copied to every task of the match.
 CATALOG_BROADCAST_MAX_ROWS = 500_000

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200, check_every: int = 5) -> DataFrame:
-    """edges: (src, dst, weight). Returns (vertex, rank) over every vertex on an edge."""
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+    """edges: (src, dst, weight). Returns (vertex, rank) over every vertex on an edge.
+
+    Each step is checkpointed, since it uses the ranks before it twice. Fails if the ranks still move by
+    ``tol`` or more after ``max_iter`` steps.
+    """
     vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct().checkpoint()
     n = vertices.count()
     if n == 0:
@@ -23,7 +27,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")).checkpoint()
     has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
     ranks = vertices.select("v", F.lit(1.0 / n).alias("r")).join(has_out, "v", "left").checkpoint()
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         # Rank held by vertices without out-edges, spread over all vertices (one number).
         d = ranks.where(F.col("has_out").isNull()).agg(F.sum("r")).collect()[0][0] or 0.0
         contrib = ranks.join(norm, ranks.v == norm.src).groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
@@ -35,12 +39,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                 (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(d / n))).alias("r"),
             )
         )
-        if i % check_every == 0 or i == max_iter:
-            nxt = nxt.checkpoint()
-            delta = nxt.agg(F.sum(F.abs(F.col("r") - F.col("old")))).collect()[0][0]
-            ranks = nxt.select("v", "r", "has_out")
-            if delta < tol:
-                break
-        else:
-            ranks = nxt.select("v", "r", "has_out")
+        nxt = nxt.checkpoint()
+        delta = nxt.agg(F.sum(F.abs(F.col("r") - F.col("old")))).collect()[0][0]
+        ranks = nxt.select("v", "r", "has_out")
+        if delta < tol:
+            break
+    else:
+        raise RuntimeError(f"ranks still moved by {delta} after {max_iter} steps")
     return ranks.select(F.col("v").alias("vertex"), F.col("r").alias("rank"))

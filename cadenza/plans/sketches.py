@@ -34,7 +34,6 @@ ACCURACY = 10_000
 def approx_artist_listeners(events: DataFrame, staging_songs: DataFrame) -> DataFrame:
     keyed = (
         plays(events)
-        .where(F.col("userId").isNotNull())
         .groupBy("song", "artist", "length")
         .agg(F.hll_sketch_agg(F.when(real_user(), F.col("userId")), LG_K).alias("sk"))
     )

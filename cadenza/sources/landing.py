@@ -120,10 +120,24 @@ def _token_pattern(key: str, value: str) -> str:
 _SUSPECT_TEXT = r"^(-?[0-9]|true$|false$|\{|\[)"
 
 
+# An object or array inside another one, without further ones in it; strings may hold any bracket.
+_INNERMOST = r'([:,\[]\s*)[\{\[](?:[^\[\]{}"]|"(?:[^"\\]|\\.)*+")*+[\}\]]'
+
+
+def _top_level(body: Column) -> Column:
+    """The line with every nested object and array cut down to its opening bracket.
+
+    One pass takes the innermost ones, so as many passes as there are brackets take all.
+    """
+    brackets = F.length(F.regexp_replace(body, r"[^\[{]", ""))
+    shallow = F.aggregate(F.sequence(F.lit(1), brackets), body, lambda text, _: F.regexp_replace(text, _INNERMOST, "$1\u0001"))
+    return F.when(body.rlike(r"[:,\[]\s*[\{\[]"), F.regexp_replace(shallow, "\u0001", "{")).otherwise(body)
+
+
 def _token(key: str, text: Column) -> Column:
     """The raw start of the key's value in the line, for text that may not come from a JSON
     string: the whole literal of a number, else its first character; null for other text."""
-    tok = F.regexp_extract(F.col("body"), _token_pattern(key, r"(-?[0-9][0-9.eE+\-]*|.)"), 1)
+    tok = F.regexp_extract(_top_level(F.col("body")), _token_pattern(key, r"(-?[0-9][0-9.eE+\-]*|.)"), 1)
     return F.when(text.rlike(_SUSPECT_TEXT), tok)
 
 
@@ -195,6 +209,7 @@ def parse_lines(
         & F.col("_t._corrupt").isNull()
         & F.col("body").rlike(r"^\s*\{")
         & F.col("body").rlike(r"\}\s*$")
+        & (F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1)
     )
     text_keys = [k for k in keys if k not in numeric_keys or any(
         b.top_key == k and isinstance(types[b.column], T.StringType) for b in bindings)]
