@@ -15,7 +15,9 @@ from cadenza.shipping import ship
 ship(__name__)
 
 # Bytes of text that one call of a vectorised function gets at most (one longer text comes alone).
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
+# Rows that Spark hands to Python at once; long texts in larger batches would fill an executor's memory.
+BATCH_ROWS = 1000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -28,6 +30,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def short_batches(df: DataFrame) -> DataFrame:
+    """``df``, in whose session Arrow batches have at most ``BATCH_ROWS`` rows from now on."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(name)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(name, str(BATCH_ROWS))
+    return df
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``most`` bytes in each part."""
     for batch in batches:
@@ -56,7 +66,7 @@ def append(df: DataFrame, text: str, added: str, compute: Callable[[pa.RecordBat
             columns = [part.column(f.name) for f in kept] + compute(part)
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept] + new.names)
 
-    return df.mapInArrow(run, StructType(kept + list(new)))
+    return short_batches(df).mapInArrow(run, StructType(kept + list(new)))
 
 
 def texts_of(column: pa.Array) -> list[str]:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.frames import saved, slices, texts_of
+from cadenza.llm.frames import saved, short_batches, slices, texts_of
 from cadenza.shipping import ship
 
 ship(__name__)
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, model: str, capacity: int, end_id: int, keep_i
                 )
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return source.mapInArrow(run, schema + (", ids array<int>" if keep_ids else ""))
+    return short_batches(source).mapInArrow(run, schema + (", ids array<int>" if keep_ids else ""))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, list[tuple[int, int]]]]:

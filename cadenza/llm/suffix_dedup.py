@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.frames import append, saved, slices, texts_of
+from cadenza.llm.frames import append, saved, short_batches, slices, texts_of
 from cadenza.llm.rolling import PrefixHashes, mixed
 from cadenza.shipping import ship
 
@@ -33,7 +33,7 @@ LENGTH, ANCHOR = 200, 64
 PIECE = 8 << 20
 KEY = ["text_a", "text_b"]
 RUN = ["anchor", "run", "shape"]
-WINDOW_BYTES = 4 << 20
+WINDOW_BYTES = 1 << 20
 
 
 def text_keys(texts: list[bytes]) -> list[np.ndarray]:
@@ -94,7 +94,7 @@ def runs(docs: DataFrame) -> DataFrame:
                 columns = [keys[0][of], keys[1][of], start, count << 16 | lead, anchor, whole]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=KEY + ["start", "shape", "anchor", "run"])
 
-    return docs.select("text").mapInArrow(scan, "text_a long, text_b long, start long, shape long, anchor long, run long")
+    return short_batches(docs.select("text")).mapInArrow(scan, "text_a long, text_b long, start long, shape long, anchor long, run long")
 
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from cadenza.shipping import ship
 
 ship(__name__)
 
-SAMPLE = 6000  # labelled texts to train on, at most
+SAMPLE = 4000  # labelled texts to train on, at most
 FIELD_WORDS = 250_000  # about so many of their words fit the field, half from toxic texts
 ENDS = 40  # characters
 BEGINNINGS = (4, 5, 6)
@@ -93,16 +93,17 @@ def forward_backward(emission: np.ndarray, first: np.ndarray, change: np.ndarray
     return states[:, 1], pairs[~first[1:]].sum(axis=0), states[first].sum(axis=0)
 
 
-def toxic_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
+def word_features(text: str) -> set[str]:
+    return {f for w in set(split_words(text.lower())) for f in features(w)}
+
+
+def toxic_words(texts: list[str], toxic: np.ndarray) -> set[str]:
     """Features whose share of toxic texts would be chance with less than 1 in 20, over all features."""
     usual = min(max(float(toxic.mean()), 1e-6), 1 - 1e-6)
-    seen, bad = Counter(), Counter()
-    for words, label in zip(texts, toxic):
-        own = {f for w in set(words) for f in features(w)}
-        seen.update(own)
-        if label:
-            bad.update(own)
-    least, found = log(20 * max(1, len(seen))), set()
+    bad = Counter(f for text, label in zip(texts, toxic) if label for f in word_features(text))
+    least = log(20 * max(1, len(bad)))
+    bad = {f: n for f, n in bad.items() if n * log(1 / usual) > least}  # others are too rare to tell
+    seen, found = Counter(f for text in texts for f in word_features(text) if f in bad), set()
     for f, n in bad.items():
         share = min(n / seen[f], 1 - 1e-9)
         surprise = seen[f] * (share * log(share / usual) + (1 - share) * log((1 - share) / (1 - usual)))
@@ -125,32 +126,36 @@ def without_copies(texts: list[str], labels: list[int]) -> tuple[list[str], list
 def train(texts: list[str], labels: list[int]) -> Model:
     """Fit the field and the text score to labelled texts."""
     texts, labels = without_copies(texts, labels)
-    words, toxic = [split_words(x.lower()) for x in texts], np.array(labels, bool)
-    known = toxic_words(words, toxic)
-    marked = [np.array([bool(t) and not known.isdisjoint(features(w)) for w in ws], bool) for ws, t in zip(words, toxic)]
-    # Toxic texts without a toxic word can't say which words are plain.
-    used = []
+    toxic = np.array(labels, bool)
+    known = toxic_words(texts, toxic)
+    words: list[list[str]] = []
+    marked: list[np.ndarray] = []
     for kind in (True, False):
-        full = [i for i, m in enumerate(marked) if len(m) and toxic[i] == kind and m.any() == kind]
-        so_far = np.cumsum([0] + [len(marked[i]) for i in full[:-1]])
-        used += [i for i, n in zip(full, so_far) if n < FIELD_WORDS / 2]
-    model = Model({}, -4.0, np.zeros((2, 2)), np.zeros(2), np.array([-3.0, 0.0, 0.0]))
-    if any(marked[i].any() for i in used):
+        so_far = 0
+        for text in (t for t, x in zip(texts, toxic) if x == kind):
+            own = split_words(text.lower())
+            marks = np.array([kind and not known.isdisjoint(features(w)) for w in own], bool)
+            # A toxic text without a toxic word can't say which words are plain.
+            if own and marks.any() == kind and so_far < FIELD_WORDS / 2:
+                words.append(own)
+                marked.append(marks)
+                so_far += len(own)
+    model = Model({}, -4.0, np.zeros((2, 2)), np.zeros(2), np.zeros(3))
+    if any(m.any() for m in marked):
         number: dict[str, int] = {}
-        for i in used:
-            for w, m in zip(words[i], marked[i]):
-                if m:
-                    for f in features(w):
-                        number.setdefault(f, len(number))
-        flat = [w for i in used for w in words[i]]
+        for own, marks in zip(words, marked):
+            for k in np.flatnonzero(marks):
+                for f in features(own[k]):
+                    number.setdefault(f, len(number))
+        flat = [w for own in words for w in own]
         none = len(number)
-        table = {w: [number.get(f, none) for f in features(w)] for w in set(flat)}
-        wide = np.array([(table[w] + [none] * len(BEGINNINGS))[: len(BEGINNINGS) + 1] for w in flat])
-        truth = np.concatenate([marked[i] for i in used]).astype(float)
+        table = {w: ([number.get(f, none) for f in features(w)] + [none] * len(BEGINNINGS))[: len(BEGINNINGS) + 1] for w in set(flat)}
         first = np.zeros(len(flat), bool)
-        first[np.cumsum([0] + [len(words[i]) for i in used[:-1]])] = True
-        model = fit_field(wide, truth, first, list(number))
-    return model._replace(fit=fit_scores(summarise(*Tagger(model).chances(words)), toxic))
+        first[np.cumsum([0] + [len(own) for own in words[:-1]])] = True
+        model = fit_field(np.array([table[w] for w in flat]), np.concatenate(marked).astype(float), first, list(number))
+    tagger = Tagger(model)
+    seen = [summarise(*tagger.chances([split_words(x.lower()) for x in texts[k : k + 200]])) for k in range(0, len(texts), 200)]
+    return model._replace(fit=fit_scores(np.concatenate(seen or [np.zeros((0, 3))]), toxic))
 
 
 def fit_field(wide: np.ndarray, truth: np.ndarray, first: np.ndarray, names: list[str]) -> Model:
@@ -219,13 +224,20 @@ def summarise(chances: np.ndarray, begin: np.ndarray) -> np.ndarray:
 
 
 def fit_scores(seen: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a small penalty that keeps it finite."""
+    """Logistic regression by Newton's method, with a small penalty; a step that would overshoot is halved."""
+
+    def loss(fit: np.ndarray) -> float:
+        return float(np.logaddexp(0, np.where(toxic, -1, 1) * (seen @ fit)).sum() + 0.05 * fit @ fit)
+
     fit = np.zeros(3)
     for _ in range(25):
         chance = 1 / (1 + np.exp(-np.clip(seen @ fit, -30, 30)))
         slope = seen.T @ (toxic - chance) - 0.1 * fit
         curve = (seen * (chance * (1 - chance))[:, None]).T @ seen + 0.1 * np.eye(3)
-        fit = fit + np.linalg.solve(curve, slope)
+        step = np.linalg.solve(curve, slope)
+        while loss(fit + step) > loss(fit) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        fit = fit + step
     return fit
 
 

@@ -118,17 +118,10 @@ def score_urls(urls: DataFrame) -> DataFrame:
 
 
 def dividing_score(scores: DataFrame) -> float:
-    """Where the scores of allowed and blocked URLs part: between their means, nearer the tighter kind.
-
-    0 when the rules decide no URL of one kind.
-    """
-    kinds = []
-    for kind in ("allowed", "blocked"):
-        n = F.sum(kind)
-        mean = F.sum(F.col("score") * F.col(kind)) / n
-        kinds += [mean, F.sqrt(F.greatest(F.sum(F.col("score") ** 2 * F.col(kind)) / n - mean**2, F.lit(1e-12)))]
-    a, spread_a, b, spread_b = scores.where("allowed + blocked > 0").agg(*kinds).first()
-    return 0.0 if a is None or b is None else (a * spread_b + b * spread_a) / (spread_a + spread_b)
+    """Halfway between the mean scores of allowed and of blocked URLs; 0 when the rules decide none of one kind."""
+    means = [F.sum(F.col("score") * F.col(kind)) / F.nullif(F.sum(kind), F.lit(0)) for kind in ("allowed", "blocked")]
+    allowed, blocked = scores.agg(*means).first()
+    return 0.0 if allowed is None or blocked is None else (allowed + blocked) / 2
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -6,19 +6,29 @@ it keeps, with the columns it got; the last returns their places in training seq
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import decontaminate, jobs, ngram_join, packing, suffix_dedup, toxicity
 from cadenza.llm.frames import saved
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``text`` beside all other columns in one, so that no name clashes with what an operator adds."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row"))
+
+
+def unpacked(docs: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """The ``columns`` of packed documents, with ``new`` values for some."""
+    return docs.select(*[new.get(c, F.col("text") if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity tagger scores below the limit."""
     labels = jobs.table(spark, data_dir, "labels").where(~jobs.held_out()).select("doc_id", "toxic")
     model = toxicity.learn(docs.select("doc_id", "text"), labels)
-    scored = toxicity.tag(docs.withColumn("_row", F.struct("*")).select("text", "_row"), model)
-    return scored.where(F.col("score") < jobs.TOXIC).select("_row.*")
+    scored = toxicity.tag(packed(docs), model)
+    return unpacked(scored.where(F.col("score") < jobs.TOXIC), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,20 +39,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that occur more than once, with ``n_chars`` counted anew.
 
-    A document of which nothing is left goes. Half a character at a cut becomes a replacement character.
+    A document of which nothing is left goes. A null text becomes empty. Half a character at a cut becomes a replacement character.
     """
-    cut = suffix_dedup.remove_repeats(docs.withColumn("_row", F.struct("*")).select("text", "_row"))
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    cut = cut.withColumn("_text", F.when(F.size("removed") == 0, F.col("_row.text")).otherwise(text))
+    cut = suffix_dedup.remove_repeats(packed(docs)).withColumn("_text", F.make_valid_utf8(F.col("kept").cast("string")))
     left = cut.where((F.size("removed") == 0) | (F.trim("_text") != ""))
-    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return left.select(*[new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
+    return unpacked(left, docs.columns, text=F.col("_text"), n_chars=F.length("_text").cast("long"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontaminate.find_leaks(docs.withColumn("_row", F.struct("*")).select("text", "_row"), jobs.table(spark, data_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select("_row.*")
+    found = decontaminate.find_leaks(packed(docs), jobs.table(spark, data_dir, "benchmark"))
+    return unpacked(found.where(F.size("leaks") == 0), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
