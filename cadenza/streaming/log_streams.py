@@ -27,19 +27,20 @@ from cadenza.sources import landing as L
 from cadenza.sources.coerce import coerce_events
 from cadenza.streaming.tables import BatchTable, drain
 
-# Bits of a streamed songplay_id: micro-batch id, partition index within the batch, row
-# position within the partition. Ids are unique across batches and restarts.
-BATCH_BITS, PART_BITS, ROW_BITS = 20, 16, 27
+# Bits that monotonically_increasing_id gives to the rows of one partition.
+ROW_BITS = 33
 SESSION_GAP_SECONDS = 30 * 60
+# Bytes of new files that one micro-batch takes (at least one file).
+BATCH_BYTES = 64 << 30
 
 
-def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The log as a stream of Parquet files under ``path`` (a folder or a glob)."""
-    return spark.readStream.schema(LISTEN_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    return spark.readStream.schema(LISTEN_LOG).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(LANDING_FILES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+def landing_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return spark.readStream.schema(LANDING_FILES).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def use_disk_state(spark: SparkSession) -> None:
@@ -51,49 +52,51 @@ def use_disk_state(spark: SparkSession) -> None:
     )
 
 
-def streamed_ids(batch_id: int) -> F.Column:
-    """A bigint unique across micro-batches: (batch, partition, row) packed into 63 bits."""
-    mono = F.monotonically_increasing_id()
-    part = F.shiftright(mono, 33)
-    row = mono.bitwiseAND(F.lit((1 << 33) - 1))
-    packed = (
-        F.shiftleft(F.lit(batch_id).cast("bigint"), PART_BITS + ROW_BITS)
-        + F.shiftleft(part, ROW_BITS)
-        + row
-    )
-    ok = (part < F.lit(1 << PART_BITS)) & (row < F.lit(1 << ROW_BITS)) & F.lit(batch_id < (1 << BATCH_BITS))
-    return F.when(ok, packed).otherwise(F.raise_error(F.lit("streamed songplay id out of range")).cast("bigint"))
+def first_free_id(facts: BatchTable, batch_id: int) -> int:
+    """Where the ids of batch ``batch_id`` begin: past the last partition of the batches before it.
+
+    Only earlier batches count, so a replayed batch gets the same ids again. The batch just before
+    tells, unless it wrote nothing. All batches together may write 2**30 partitions.
+    """
+    for earlier in (facts.read_batch(batch_id - 1), facts.read_before(batch_id)):
+        top = earlier.agg(F.max("songplay_id")).collect()[0][0]
+        if top is not None:
+            return ((top >> ROW_BITS) + 1) << ROW_BITS
+    return 0
 
 
-def _songplays_of(batch: DataFrame, staging_songs: DataFrame, batch_id: int) -> DataFrame:
-    facts = star.songplays_without_id(coerce_events(batch), staging_songs)
-    return facts.withColumn("songplay_id", streamed_ids(batch_id)).select(*SONGPLAYS.columns)
+def write_songplays(facts: BatchTable, batch: DataFrame, staging_songs: DataFrame, batch_id: int) -> None:
+    """Land the play facts of one micro-batch, with ids that continue from the earlier ones."""
+    plays = star.songplays_without_id(coerce_events(batch), staging_songs)
+    ids = F.monotonically_increasing_id() + F.lit(first_free_id(facts, batch_id))
+    facts.write(plays.withColumn("songplay_id", ids), batch_id)
 
 
 # -- play facts ----------------------------------------------------------------------------
 
 
-def songplays_stream(spark: SparkSession, log_path: str, staging_songs: DataFrame, root: str, max_files: int = 1) -> BatchTable:
+def songplays_stream(spark: SparkSession, log_path: str, staging_songs: DataFrame, root: str, batch_bytes: int = BATCH_BYTES) -> BatchTable:
     """Append each batch's play facts, matched against the static song staging table."""
     facts = BatchTable(spark, f"{root}/songplays", SONGPLAYS.schema)
     songs = staging_songs.cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        facts.write(_songplays_of(batch, songs, batch_id), batch_id)
+        write_songplays(facts, batch, songs, batch_id)
 
-    drain(log_stream(spark, log_path, max_files), handle, f"{root}/_checkpoint", "songplays")
+    drain(log_stream(spark, log_path, batch_bytes), handle, f"{root}/_checkpoint", "songplays")
     songs.unpersist()
     return facts
 
 
 def star_tables_stream(
-    spark: SparkSession, log_path: str, staging_songs: DataFrame, root: str, max_files: int = 1
+    spark: SparkSession, log_path: str, staging_songs: DataFrame, root: str, batch_bytes: int = BATCH_BYTES
 ) -> dict[str, BatchTable]:
     """Keep all five star tables current from the log stream.
 
     Three streaming queries read the same files: play facts are appended per batch; users and
     time rows pass Spark's streaming ``dropDuplicates`` (state in RocksDB), so a row already
-    written is never written again; songs and artists are written once from the catalog.
+    written is never written again; songs and artists are written from the catalog at each start,
+    which also replaces what a stop left half-written.
     """
     use_disk_state(spark)
     t = {
@@ -104,20 +107,19 @@ def star_tables_stream(
         "artists": BatchTable(spark, f"{root}/artists", star.build_artists(staging_songs).schema),
     }
     for name, build in (("songs", star.build_songs), ("artists", star.build_artists)):
-        if t[name].read().limit(1).count() == 0:
-            t[name].write(build(staging_songs), 0)
+        t[name].write(build(staging_songs), 0)
     songs = staging_songs.cache()
 
     def facts(batch: DataFrame, batch_id: int) -> None:
-        t["songplays"].write(_songplays_of(batch, songs, batch_id), batch_id)
+        write_songplays(t["songplays"], batch, songs, batch_id)
 
-    drain(log_stream(spark, log_path, max_files), facts, f"{root}/_checkpoint/songplays", "star_songplays")
+    drain(log_stream(spark, log_path, batch_bytes), facts, f"{root}/_checkpoint/songplays", "star_songplays")
     songs.unpersist()
 
-    users = star.build_users(coerce_events(log_stream(spark, log_path, max_files))).dropDuplicates()
+    users = star.build_users(coerce_events(log_stream(spark, log_path, batch_bytes))).dropDuplicates()
     drain(users, lambda b, i: t["users"].write(b, i), f"{root}/_checkpoint/users", "star_users")
 
-    seconds = log_stream(spark, log_path, max_files).select(epoch_ms_to_start_time("ts").alias("start_time")).dropDuplicates()
+    seconds = log_stream(spark, log_path, batch_bytes).select(epoch_ms_to_start_time("ts").alias("start_time")).dropDuplicates()
     drain(seconds, lambda b, i: t["time"].write(star.build_time_from_seconds(b), i), f"{root}/_checkpoint/time", "star_time")
     return t
 
@@ -134,7 +136,7 @@ _PAIRS = T.StructType(
 )
 
 
-def hourly_plays_stream(spark: SparkSession, log_path: str, root: str, max_files: int = 1) -> BatchTable:
+def hourly_plays_stream(spark: SparkSession, log_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> BatchTable:
     """Per batch, plays per (UTC hour, user); the hourly answer is summed from these pairs."""
     pairs = BatchTable(spark, f"{root}/hour_user", _PAIRS)
 
@@ -144,7 +146,7 @@ def hourly_plays_stream(spark: SparkSession, log_path: str, root: str, max_files
         )
         pairs.write(p.groupBy("window_start", "userId").agg(F.count(F.lit(1)).alias("plays")), batch_id)
 
-    drain(log_stream(spark, log_path, max_files), handle, f"{root}/_checkpoint", "hourly_plays")
+    drain(log_stream(spark, log_path, batch_bytes), handle, f"{root}/_checkpoint", "hourly_plays")
     return pairs
 
 
@@ -168,7 +170,7 @@ _ACTIVITY = T.StructType(
 )
 
 
-def activity_stream(spark: SparkSession, log_path: str, root: str, max_files: int = 1) -> BatchTable:
+def activity_stream(spark: SparkSession, log_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> BatchTable:
     """Per batch, events and plays per (real user, event second)."""
     act = BatchTable(spark, f"{root}/user_second", _ACTIVITY)
 
@@ -176,7 +178,7 @@ def activity_stream(spark: SparkSession, log_path: str, root: str, max_files: in
         a = batch.where(real_user()).select("userId", floor_seconds("ts").alias("secs"), is_play().alias("p"))
         act.write(a.groupBy("userId", "secs").agg(F.count(F.lit(1)).alias("events"), F.count_if("p").alias("plays")), batch_id)
 
-    drain(log_stream(spark, log_path, max_files), handle, f"{root}/_checkpoint", "activity")
+    drain(log_stream(spark, log_path, batch_bytes), handle, f"{root}/_checkpoint", "activity")
     return act
 
 
@@ -213,14 +215,14 @@ _DAY_USER = T.StructType(
 )
 
 
-def daily_users_stream(spark: SparkSession, log_path: str, root: str, max_files: int = 1) -> BatchTable:
+def daily_users_stream(spark: SparkSession, log_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> BatchTable:
     pairs = BatchTable(spark, f"{root}/day_user", _DAY_USER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         d = batch.select(epoch_ms_to_start_time("ts").cast("date").alias("day"), "userId", is_play().alias("p"))
         pairs.write(d.groupBy("day", "userId").agg(F.count(F.lit(1)).alias("events"), F.count_if("p").alias("plays")), batch_id)
 
-    drain(log_stream(spark, log_path, max_files), handle, f"{root}/_checkpoint", "daily_users")
+    drain(log_stream(spark, log_path, batch_bytes), handle, f"{root}/_checkpoint", "daily_users")
     return pairs
 
 
@@ -239,13 +241,13 @@ _PLAY_COUNTS = T.StructType(
 )
 
 
-def play_counts_stream(spark: SparkSession, log_path: str, root: str, max_files: int = 1) -> BatchTable:
+def play_counts_stream(spark: SparkSession, log_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> BatchTable:
     """Running plays per (song, artist) with Spark's streaming aggregation in update mode: each
     batch lands the groups it changed, with their new totals. The state holds one counter per
     group."""
     use_disk_state(spark)
     updates = BatchTable(spark, f"{root}/updates", _PLAY_COUNTS)
-    counts = log_stream(spark, log_path, max_files).where(is_play()).groupBy("song", "artist").agg(
+    counts = log_stream(spark, log_path, batch_bytes).where(is_play()).groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays")
     )
 
@@ -264,16 +266,17 @@ def play_counts_result(updates: BatchTable) -> DataFrame:
 # -- de-duplication and landed files ---------------------------------------------------------
 
 
-def dedup_stream(spark: SparkSession, log_path: str, root: str, max_files: int = 1) -> BatchTable:
+def dedup_stream(spark: SparkSession, log_path: str, root: str, batch_bytes: int = BATCH_BYTES) -> BatchTable:
     """Pass each distinct log row once, however late its copy arrives.
 
-    Spark's streaming ``dropDuplicates`` over all columns remembers every row it has passed in
+    Spark's streaming ``dropDuplicates`` remembers a 256-bit digest of every row it has passed in
     the state store, so a copy is dropped whatever its delay; no watermark is set because
     copies may come at any time.
     """
     use_disk_state(spark)
     out = BatchTable(spark, f"{root}/distinct", LISTEN_LOG)
-    distinct = log_stream(spark, log_path, max_files).dropDuplicates()
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*LISTEN_LOG.fieldNames())), 256))
+    distinct = log_stream(spark, log_path, batch_bytes).withColumn("digest", digest).dropDuplicates(["digest"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out.write(batch, batch_id)
@@ -283,7 +286,7 @@ def dedup_stream(spark: SparkSession, log_path: str, root: str, max_files: int =
 
 
 def landing_ingest_stream(
-    spark: SparkSession, landing_path: str, paths: list[tuple[int, str]], root: str, max_files: int = 1
+    spark: SparkSession, landing_path: str, paths: list[tuple[int, str]], root: str, batch_bytes: int = BATCH_BYTES
 ) -> dict[str, BatchTable]:
     """Ingest landed log lines into staging and quarantine, skipping any (path, line, body)
     already taken in, so a file that lands again unchanged adds nothing.
@@ -296,7 +299,7 @@ def landing_ingest_stream(
         "staging_events": BatchTable(spark, f"{root}/staging_events", STAGING_EVENTS.schema),
         "quarantine": BatchTable(spark, f"{root}/quarantine", QUARANTINE.schema),
     }
-    lines = L.skip_blank(landing_stream(spark, landing_path, max_files).where(L.under(L.LOG_PREFIX)), blank_only=True)
+    lines = L.skip_blank(landing_stream(spark, landing_path, batch_bytes).where(L.under(L.LOG_PREFIX)), blank_only=True)
     fresh = lines.withColumn("body_hash", F.sha2(F.col("body"), 256)).dropDuplicates(["path", "line_no", "body_hash"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -28,15 +28,22 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
 
-    def read(self) -> DataFrame:
+    def _read(self, path: str) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
         try:
-            return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+            return self.spark.read.schema(full).option("basePath", self.root).parquet(path)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return self.spark.createDataFrame([], full)
             raise
 
+    def read(self) -> DataFrame:
+        return self._read(self.root)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """What one batch wrote, without listing the others."""
+        return self._read(f"{self.root}/{BATCH}={batch_id}")
+
     def read_before(self, batch_id: int) -> DataFrame:
         return self.read().where(F.col(BATCH) < F.lit(batch_id)).drop(BATCH)
 

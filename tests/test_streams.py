@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from cadenza.jobs.landing import path_list
 from cadenza.jobs.warehouse import staging_songs
 from cadenza.plans import activity, star
+from cadenza.schemas import SONGPLAYS
 from cadenza.session import new_folder
 from cadenza.sources import raw
 from cadenza.sources.coerce import coerce_events
 from cadenza.streaming import log_streams as S
+from cadenza.streaming.tables import BatchTable
 
 
 def _bag(df, drop=()):
@@ -55,10 +57,21 @@ def _run_twice(split_log, start):
     return start(src), whole
 
 
+def test_songplay_ids_continue_past_any_batch_number(spark, tiny_dir):
+    log, songs = raw.listen_log(spark, tiny_dir), staging_songs(spark, tiny_dir)
+    facts = BatchTable(spark, new_folder(spark, "t_ids"), SONGPLAYS.schema)
+    far = (1 << 20) + 5
+    for batch_id in (3, far, far + 1, far + 1):  # the last is replayed
+        S.write_songplays(facts, log, songs, batch_id)
+    once = star.build_songplays(coerce_events(log), songs).count()
+    assert facts.rows().count() == facts.rows().select("songplay_id").distinct().count() == 3 * once
+
+
 def test_songplays_and_star_tables_resume(spark, small_dir, split_log):
     songs = staging_songs(spark, small_dir)
     root = new_folder(spark, "t_star")
-    t, whole = _run_twice(split_log, lambda src: S.star_tables_stream(spark, src, songs, root))
+    t, whole = _run_twice(split_log, lambda src: S.star_tables_stream(spark, src, songs, root, batch_bytes=1))
+    assert t["songplays"].read().select("batch_id").distinct().count() > 2
     ev = coerce_events(whole)
     expected = star.build_star(ev, songs)
     assert _bag(t["songplays"].rows(), ("songplay_id",)) == _bag(expected["songplays"], ("songplay_id",))
@@ -75,11 +88,11 @@ def test_counts_windows_sessions_dedup_resume(spark, split_log):
 
     def run():
         return (
-            S.hourly_plays_stream(spark, src, roots["hour"]),
-            S.daily_users_stream(spark, src, roots["day"]),
-            S.play_counts_stream(spark, src, roots["counts"]),
-            S.dedup_stream(spark, src, roots["dedup"]),
-            S.activity_stream(spark, src, roots["act"]),
+            S.hourly_plays_stream(spark, src, roots["hour"], batch_bytes=1),
+            S.daily_users_stream(spark, src, roots["day"], batch_bytes=1),
+            S.play_counts_stream(spark, src, roots["counts"], batch_bytes=1),
+            S.dedup_stream(spark, src, roots["dedup"], batch_bytes=1),
+            S.activity_stream(spark, src, roots["act"], batch_bytes=1),
         )
 
     first = run()
