@@ -10,8 +10,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,42 +21,45 @@ from cadenza.plans.star import PLAY_PAGE
 
 CHURN_PAGE = "Cancellation Confirmation"
 EXCLUDED_PAGES = ("Cancel", CHURN_PAGE)
-MAX_PAGES = 200
+# Pages are hashed to so many features, however many there are.
+PAGE_FEATURES = 256
+SINGLE_FEATURES = ("log_rows", "log_sessions", "rows_per_session", "log_songs", "paid_share")
 
 
-def _slug(page: str) -> str:
-    return "p_" + "".join(ch if ch.isalnum() else "_" for ch in page.lower())
-
-
-def behaviour_features(log: DataFrame) -> tuple[DataFrame, list[str]]:
+def behaviour_features(log: DataFrame) -> DataFrame:
     """Per real user: share of each page among their rows, rows, sessions, distinct songs and
     paid share. Rows that reveal a cancellation (its pages, auth 'Cancelled') are left out, and
     no feature depends on when a user's rows end."""
     rows = log.where(real_user() & ~F.col("page").isin(*EXCLUDED_PAGES) & (F.col("auth") != F.lit("Cancelled")))
-    pages = [r.page for r in rows.select("page").distinct().where(F.col("page").isNotNull()).limit(MAX_PAGES + 1).collect()]
-    if len(pages) > MAX_PAGES:
-        raise ValueError("too many distinct pages to use as features")
-    pages.sort()
-    per_page = rows.groupBy("userId").pivot("page", pages).agg(F.count(F.lit(1)))
+    place = F.pmod(F.xxhash64("page"), F.lit(PAGE_FEATURES)).cast("int").alias("place")
+    per_place = rows.where("page is not null").groupBy("userId", place).agg(F.count(F.lit(1)).alias("n"))
+    per_page = per_place.groupBy("userId").agg(F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("seen"))
     totals = rows.groupBy("userId").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("sessionId").alias("sessions"),
         F.avg(F.when(F.col("level") == "paid", 1.0).otherwise(0.0)).alias("paid_share"),
         F.countDistinct(F.when(F.col("page") == PLAY_PAGE, F.col("song"))).alias("songs"),
+        F.avg(F.when(F.col("page") == PLAY_PAGE, 1.0).otherwise(0.0)).alias("play_share"),
     )
-    j = totals.join(per_page, "userId", "left")
-    shares = [(F.coalesce(F.col(f"`{p}`"), F.lit(0)) / F.col("rows")).alias(_slug(p)) for p in pages]
-    feats = j.select(
+    places = F.sequence(F.lit(0), F.lit(PAGE_FEATURES - 1))
+    shares = F.transform(places, lambda k: F.coalesce(F.col("seen")[k], F.lit(0)) / F.col("rows"))
+    return totals.join(per_page, "userId", "left").select(
         "userId",
         F.log1p("rows").alias("log_rows"),
         F.log1p("sessions").alias("log_sessions"),
         (F.col("rows") / F.col("sessions")).alias("rows_per_session"),
         F.log1p("songs").alias("log_songs"),
         "paid_share",
-        *shares,
+        "play_share",
+        shares.alias("page_shares"),
     )
-    names = [c for c in feats.columns if c != "userId"]
-    return feats.na.fill(0.0, subset=names), names
+
+
+def with_vector(feats: DataFrame) -> DataFrame:
+    """``feats`` with all features in one vector, ``raw``; missing ones are 0."""
+    single = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in SINGLE_FEATURES])
+    shares = F.coalesce("page_shares", F.array_repeat(F.lit(0.0), PAGE_FEATURES))
+    return feats.withColumn("raw", array_to_vector(F.concat(single, shares)))
 
 
 def churn_labels(log: DataFrame) -> DataFrame:
@@ -75,11 +78,9 @@ def holdout_split(df: DataFrame, train_share: float = 0.7, seed: int = 42) -> Da
 def churn_prediction(log: DataFrame) -> tuple[DataFrame, float]:
     """(user_id, churn_score) for every real user, and the held-out area under the ROC curve on
     users with at least 50 rows. The model sees training users only."""
-    feats, names = behaviour_features(log)
-    data = holdout_split(churn_labels(log).join(feats, "userId", "left").na.fill(0.0, subset=names))
+    data = holdout_split(with_vector(churn_labels(log).join(behaviour_features(log), "userId", "left")))
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=names, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=200),
         ]
@@ -93,22 +94,19 @@ def churn_prediction(log: DataFrame) -> tuple[DataFrame, float]:
 
 def listener_segments(log: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """(user_id, segment, rows, paid_share, play_share): k-means over standardised features."""
-    feats, names = behaviour_features(log)
+    feats = with_vector(behaviour_features(log))
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=names, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
         ]
     )
-    out = pipe.fit(feats).transform(feats)
-    play_col = _slug(PLAY_PAGE)
-    return out.select(
+    return pipe.fit(feats).transform(feats).select(
         F.col("userId").alias("user_id"),
         F.col("segment").cast("int").alias("segment"),
-        F.expm1("log_rows").cast("bigint").alias("rows"),
+        F.round(F.expm1("log_rows")).cast("bigint").alias("rows"),
         "paid_share",
-        (F.col(play_col) if play_col in out.columns else F.lit(0.0)).alias("play_share"),
+        "play_share",
     )
 
 

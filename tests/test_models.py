@@ -119,6 +119,15 @@ def test_churn_model_held_out_auc(spark):
     assert 0 <= vals[0] <= vals[1] <= 1
 
 
+def test_features_take_any_number_of_pages(spark, tiny_dir):
+    # Pages renamed for the test, so that there are hundreds.
+    log = raw.listen_log(spark, tiny_dir).withColumn("page", F.concat("page", F.pmod("ts", F.lit(400)).cast("string")))
+    assert log.select("page").distinct().count() > 300
+    for row in learn.with_vector(learn.behaviour_features(log)).collect():
+        assert abs(sum(row.page_shares) - 1) < 1e-9
+        assert len(row.raw) == len(learn.SINGLE_FEATURES) + learn.PAGE_FEATURES
+
+
 def test_recommendations_are_unplayed(spark, small_dir):
     from cadenza.jobs.warehouse import staging_events, staging_songs
     from cadenza.plans.reports import songplay_counts
