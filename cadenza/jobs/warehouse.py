@@ -8,6 +8,7 @@ from cadenza.plans import reports as R
 from cadenza.plans import star
 from cadenza.sources import raw
 from cadenza.sources.coerce import coerce_events, coerce_songs
+from cadenza.sources.tables import written
 
 
 def staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,29 +21,34 @@ def staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_songs(raw.song_catalog(spark, data_dir))
 
 
+# The builds below write their table and read it back. Raw rows are not validated before, so the
+# declared constraints are left to the checks.
+
+
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play fact table: every play with each catalog record it matches, unmatched plays once."""
-    return star.build_songplays(staging_events(spark, data_dir), staging_songs(spark, data_dir))
+    plays = star.build_songplays(staging_events(spark, data_dir), staging_songs(spark, data_dir))
+    return written(spark, "songplays", plays, check=False)
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension: distinct listener attribute sets over all events."""
-    return star.build_users(staging_events(spark, data_dir))
+    return written(spark, "users", star.build_users(staging_events(spark, data_dir)), check=False)
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song dimension: distinct song records of the catalog, durations in whole seconds."""
-    return star.build_songs(staging_songs(spark, data_dir))
+    return written(spark, "songs", star.build_songs(staging_songs(spark, data_dir)), check=False)
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist dimension: distinct artist attribute sets of the catalog."""
-    return star.build_artists(staging_songs(spark, data_dir))
+    return written(spark, "artists", star.build_artists(staging_songs(spark, data_dir)), check=False)
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension: every distinct event second with its calendar parts."""
-    return star.build_time(staging_events(spark, data_dir))
+    return written(spark, "time", star.build_time(staging_events(spark, data_dir)), check=False)
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

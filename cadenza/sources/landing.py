@@ -164,15 +164,15 @@ def _number_value(dtype: T.DataType, text: Column, number: Column) -> tuple[Colu
 
 
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Lines spread over at least the cluster's default parallelism.
+    """Lines of few files spread over all cores.
 
-    Parsing is CPU-bound and runs where the lines are read; a small input read by a few scan
-    tasks (a short arrival window, one small file) is spread round-robin first. Large inputs
-    already have more scan tasks than cores and are left as they are.
+    Parsing is CPU-bound and runs where the lines are read, so lines that come from fewer files than
+    there are cores are dealt out first. Other inputs are left as they are.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(lines.inputFiles()) < cores:
+        return lines.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return lines
 
 

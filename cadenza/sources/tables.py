@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from cadenza.functions.text import utf8_bytes
 from cadenza.plans.quality import table_counts
 from cadenza.schemas import ALL_TABLES, MAX_TEXT_BYTES, STAGING, WAREHOUSE, TableSpec
+from cadenza.session import new_folder
 
 
 def checked_column(spec: TableSpec, field: T.StructField, widths: bool) -> Column:
@@ -98,3 +99,10 @@ class Warehouse:
     def counts(self, tables: list[str] | None = None) -> DataFrame:
         names = tables or [s.name for s in WAREHOUSE]
         return table_counts({n: self.read(n) for n in names})
+
+
+def written(spark: SparkSession, table: str, df: DataFrame, check: bool = True) -> DataFrame:
+    """``df`` written as ``table`` of a new warehouse, and read back from there."""
+    wh = Warehouse(spark, new_folder(spark, "warehouse")).create((ALL_TABLES[table],))
+    wh.write(table, df, check=check)
+    return wh.read(table)
