@@ -6,6 +6,7 @@
 
     python -m cadenza reset --warehouse /data/wh
     python -m cadenza load /data/raw --warehouse /data/wh [--mode append] [--resume RUN_ID]
+    python -m cadenza load /data/raw --warehouse /data/wh --json-files /data/landed
     python -m cadenza reports --warehouse /data/wh
 
 ``run`` prints the first rows of a job's result, or writes the whole result as Parquet with
@@ -60,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="load landed files into the warehouse")
     load.add_argument("data_dir", help="folder holding landing_files.parquet and json_paths.parquet")
     load.add_argument("--warehouse", required=True)
+    load.add_argument("--json-files", metavar="FOLDER", help="read the files below log_data/ and song_data/ of this folder instead")
     load.add_argument("--mode", choices=("overwrite", "append"), default="overwrite")
     load.add_argument("--resume", metavar="RUN_ID", help="resume the stopped run with this id")
     load.add_argument("--run-id", help="id of this run, to resume it if it stops")
@@ -101,6 +103,7 @@ def _warehouse_command(args: argparse.Namespace) -> int:
     from cadenza.plans import reports as R
     from cadenza.session import configure
     from cadenza.sources import raw
+    from cadenza.sources.json_files import json_lines
     from cadenza.sources.tables import Warehouse
 
     spark = configure(SparkSession.builder.appName(f"cadenza {args.command}").getOrCreate())
@@ -110,7 +113,7 @@ def _warehouse_command(args: argparse.Namespace) -> int:
     elif args.command == "load":
         result = etl.run_etl(
             wh,
-            raw.landing_files(spark, args.data_dir),
+            json_lines(spark, args.json_files) if args.json_files else raw.landing_files(spark, args.data_dir),
             raw.json_paths(spark, args.data_dir),
             mode=args.mode,
             run_id=args.resume or args.run_id,

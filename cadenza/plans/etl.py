@@ -8,9 +8,9 @@ not from the JSON parse.
 
 Every step writes one table and then records itself in the warehouse's progress table. A run
 restarted with the same ``run_id`` and ``resume=True`` skips the recorded steps and redoes the
-rest; a redone step overwrites its table, so output left by a stop in the middle of a write is
-replaced, never doubled. With ``mode='append'`` every write appends, which reproduces loading
-twice without a reset.
+rest. A redone step replaces what the run wrote before, also with ``mode='append'``, so rows left by a
+stop between a write and its record are never doubled. With ``mode='append'`` every new run adds its
+rows, which reproduces loading twice without a reset.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from cadenza.plans import star
 from cadenza.schemas import STAGING_EVENTS, STAGING_SONGS
 from cadenza.sources import landing as L
+from cadenza.sources.json_files import json_lines
 from cadenza.sources.tables import Warehouse
 
 STEPS = ("staging_events", "staging_songs", "quarantine", "songplays", "users", "songs", "artists", "time")
@@ -95,8 +96,12 @@ def run_etl(
     failed read or write fails the job.
     """
     wh.create()
+    done = finished_steps(wh, run_id) if run_id else set()
     run_id = run_id or uuid.uuid4().hex
-    done = finished_steps(wh, run_id) if resume else set()
+    if done and not resume:
+        if mode == "append":
+            raise ValueError(f"run id {run_id!r} was used before: resume it, or append under another id")
+        done = set()
     paths = L.read_path_list(json_paths, len(STAGING_EVENTS.columns))
     parsed_log = L.parse_log_lines(L.log_lines(landing), paths).persist(StorageLevel.MEMORY_AND_DISK)
     parsed_songs = L.parse_song_lines(L.song_lines(landing)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -129,7 +134,7 @@ def run_etl(
             if step in done:
                 continue
             try:
-                wh.write(step, builders[step](), mode=mode)
+                wh.write(step, builders[step](), mode=mode, load=run_id)
             except Exception:
                 if on_error != "continue":
                     raise
@@ -158,32 +163,60 @@ def load_window(
 
     A path counts from its latest landing inside the window. Song documents of the window are
     appended to staging_songs first, so the window's plays are matched against every song
-    staged so far. Returns the songplays rows this window added; the window is recorded in the
-    warehouse's load log.
+    staged so far. A window that is loaded again replaces its earlier rows. Returns the songplays
+    rows of this window; the window is recorded in the warehouse's load log.
     """
+    name = f"window {since} {until}"
     wh.create()
     window = L.in_window(landing, since, until)
     paths = L.read_path_list(json_paths, len(STAGING_EVENTS.columns))
     parsed_log = L.parse_log_lines(L.log_lines(window), paths).persist(StorageLevel.MEMORY_AND_DISK)
     parsed_songs = L.parse_song_lines(L.song_lines(window))
     try:
-        wh.write("staging_songs", L.accepted(parsed_songs, STAGING_SONGS), mode="append")
+        wh.write("staging_songs", L.accepted(parsed_songs, STAGING_SONGS), mode="append", load=name)
         events = L.accepted(parsed_log, STAGING_EVENTS)
-        wh.write("staging_events", events, mode="append")
+        wh.write("staging_events", events, mode="append", load=name)
         wh.write(
             "quarantine",
             L.rejected(parsed_log).unionByName(L.rejected(parsed_songs)).unionByName(null_user_plays(parsed_log)),
             mode="append",
+            load=name,
         )
         base = next_songplay_id(wh)
         plays = star.build_songplays(events.where(F.col("userId").isNotNull()), wh.read("staging_songs"), id_base=base)
-        wh.write("songplays", plays, mode="append")
+        wh.write("songplays", plays, mode="append", load=name)
     finally:
         parsed_log.unpersist()
     record_window(wh, since, until)
     return wh.read("songplays").where(F.col("songplay_id") >= F.lit(base))
 
 
+def account_for_files(landing: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """One row per log or song file: its lines, and how many were blank, staged and rejected.
+
+    ``quarantine`` holds the rejected lines of the load of ``landing``. Plays without a user id are staged
+    too, so they count as staged.
+    """
+    log = L.under(L.LOG_PREFIX)
+    files = (
+        landing.where(log | L.under(L.SONG_PREFIX))
+        .groupBy("path", F.when(log, "log").otherwise("song").alias("kind"))
+        .agg(F.count("*").alias("lines"), F.count_if(F.when(log, L.is_blank()).otherwise(L.is_blank(False))).alias("blank"))
+    )
+    bad = quarantine.where(F.col("reason") != NULL_USER).groupBy("path").agg(F.count("*").alias("bad"))
+    rejected = F.coalesce("bad", F.lit(0))
+    return files.join(bad, "path", "left").select(
+        "path", "kind", "lines", "blank", (F.col("lines") - F.col("blank") - rejected).alias("staged"), rejected.alias("rejected")
+    )
+
+
+def load_json_files(wh: Warehouse, folder: str, json_paths: DataFrame) -> DataFrame:
+    """Load every file below ``folder`` into the warehouse and account for each file's lines."""
+    landing = json_lines(wh.spark, folder)
+    run_etl(wh, landing, json_paths)
+    return account_for_files(landing, wh.read("quarantine"))
+
+
 _WINDOWS = T.StructType(
     [
         T.StructField("since", T.TimestampType()),

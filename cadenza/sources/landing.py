@@ -66,11 +66,15 @@ def in_window(landing: DataFrame, since=None, until=None) -> DataFrame:
     return landing.where(cond)
 
 
+def is_blank(blank_only: bool = True) -> Column:
+    """Empty bodies (and, when ``blank_only``, bodies of white space only)."""
+    body = F.coalesce("body", F.lit(""))
+    return body.rlike(r"^\s*$") if blank_only else body == ""
+
+
 def skip_blank(lines: DataFrame, blank_only: bool = True) -> DataFrame:
-    """Drop empty bodies (and, when ``blank_only``, bodies of white space only)."""
-    if blank_only:
-        return lines.where(F.col("body").isNotNull() & ~F.col("body").rlike(r"^\s*$"))
-    return lines.where(F.col("body").isNotNull() & (F.col("body") != F.lit("")))
+    """Lines that are not blank."""
+    return lines.where(~is_blank(blank_only))
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,24 @@
 """Warehouse tables: create, reset, write, read and publish.
 
 Each warehouse lives in one folder (under the session's ``spark.checkpoint.dir`` unless given)
-and one catalog database. Tables are external Parquet tables at fixed locations inside the
-folder, so a new session re-registers them over the same files and a restarted job sees what
-an earlier run wrote. Writes go through ``insertInto`` (positional, in table column order) and
-check the table's declared constraints while they write, because Spark enforces neither
+and one catalog database. Tables are external Parquet tables inside the folder, so a new session
+registers them over the same files and a restarted job sees what an earlier run wrote:
+
+    <root>/<table>/v000002/<load>/part-....parquet
+
+An overwrite writes a new version folder, and the table moves to it once the write has finished; until
+then, and after a failed write, it keeps its old rows. An append writes the folder of its load inside
+the current version. A load that is run again replaces its own folder, so it adds nothing twice.
+Older versions stay until someone deletes them.
+
+Writes check the table's declared constraints on the way, because Spark enforces neither
 NOT NULL nor text widths on Parquet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +27,7 @@ from pyspark.sql import types as T
 from cadenza.functions.text import utf8_bytes
 from cadenza.plans.quality import table_counts
 from cadenza.schemas import ALL_TABLES, MAX_TEXT_BYTES, STAGING, WAREHOUSE, TableSpec
-from cadenza.session import new_folder
+from cadenza.session import names_in, new_folder
 
 
 def checked_column(spec: TableSpec, field: T.StructField, widths: bool) -> Column:
@@ -50,20 +58,35 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def versions(self, table: str) -> list[str]:
+        """Version folders of the table, latest first, finished or not."""
+        return sorted((v for v in names_in(self.spark, f"{self.root}/{table}") if v.startswith("v")), reverse=True)
+
     def location(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Folder of the table's latest version that has a finished write."""
+        for version in self.versions(table):
+            folder = f"{self.root}/{table}/{version}"
+            if any("_SUCCESS" in names_in(self.spark, f"{folder}/{load}") for load in names_in(self.spark, folder)):
+                return folder
+        return f"{self.root}/{table}/v000000"
 
     # -- definition --------------------------------------------------------------------
     def create(self, specs: tuple[TableSpec, ...] = tuple(ALL_TABLES.values())) -> "Warehouse":
         """Create the database and every table unless it exists (register existing files)."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
         for spec in specs:
+            folder = self.location(spec.name)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl()}) "
-                f"USING parquet LOCATION '{self.location(spec.name)}'"
+                f"USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'"
             )
+            self._move(spec.name, folder)
         return self
 
+    def _move(self, table: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name(table))
+
     def drop(self, specs: tuple[TableSpec, ...] = tuple(ALL_TABLES.values())) -> None:
         for spec in specs:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
@@ -73,20 +96,22 @@ class Warehouse:
         self.drop(specs)
         self.create(specs)
         for spec in specs:
-            self.spark.createDataFrame([], spec.schema).write.insertInto(self.name(spec.name), overwrite=True)
+            self.write(spec.name, self.spark.createDataFrame([], spec.schema), check=False)
         return self.counts([s.name for s in specs])
 
     # -- data --------------------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def write(self, table: str, df: DataFrame, mode: str = "overwrite", check: bool = True) -> None:
+    def write(self, table: str, df: DataFrame, mode: str = "overwrite", check: bool = True, load: str | None = None) -> None:
         """Append or overwrite ``table`` with ``df``, in table column order.
 
+        ``load`` names the load that writes: appending again under the same name replaces what that
+        load appended before. Without it every append adds its rows.
+
         With ``check``, the write fails at the first value that breaks a declared NOT NULL or,
         for staging tables, the declared text width: the check runs inside the writing tasks, in
-        the same single pass over the rows. A failed load step is not recorded as finished, so
-        a restart writes the table again.
+        the same single pass over the rows. A failed overwrite leaves the table as it was.
         """
         spec = ALL_TABLES[table]
         widths = check and spec in STAGING
@@ -94,7 +119,16 @@ class Warehouse:
             cols = [checked_column(spec, f, widths) for f in spec.schema.fields]
         else:
             cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
-        df.select(*cols).write.insertInto(self.name(table), overwrite=(mode == "overwrite"))
+        if mode == "overwrite":
+            latest = next(iter(self.versions(table)), "v000000")
+            folder = f"{self.root}/{table}/v{int(latest[1:]) + 1:06d}"
+        else:
+            folder = self.location(table)
+        part = hashlib.sha1((load or uuid.uuid4().hex).encode()).hexdigest()
+        # The marker of a finished write is what location() looks for.
+        marked = df.select(*cols).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marked.mode("overwrite").parquet(f"{folder}/{part}")
+        self._move(table, folder)
 
     def counts(self, tables: list[str] | None = None) -> DataFrame:
         names = tables or [s.name for s in WAREHOUSE]

@@ -12,7 +12,7 @@ from cadenza.jobs import etl as E
 from cadenza.jobs import landing as J
 from cadenza.jobs import warehouse as W
 from cadenza.plans import etl, star
-from cadenza.schemas import SONGPLAYS
+from cadenza.schemas import SONGPLAYS, STAGING_EVENTS
 from cadenza.sources import raw
 from cadenza.sources.tables import Warehouse
 from cadenza.session import new_folder
@@ -131,8 +131,6 @@ def test_resume_replaces_half_written_output(spark, tiny_dir):
 
 
 def test_constraint_violation_blocks_the_write(spark):
-    from cadenza.schemas import STAGING_EVENTS
-
     wh = Warehouse(spark, new_folder(spark, "blocked"))
     wh.create()
     row = {c: None for c in STAGING_EVENTS.columns}
@@ -167,3 +165,48 @@ def test_bucketed_facts_group_by_user_without_a_shuffle(spark, tiny_dir):
     plan = facts.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert facts.count() == tables["songplays"].count()
+
+
+def _event(spark, ts):
+    row = {c: None for c in STAGING_EVENTS.columns} | {"ts": ts}
+    return spark.createDataFrame([tuple(row.values())], STAGING_EVENTS.schema)
+
+
+def test_blocked_overwrite_keeps_the_old_rows(spark):
+    wh = Warehouse(spark, new_folder(spark, "blocked")).create()
+    wh.write("staging_events", _event(spark, 1))
+    with pytest.raises(Exception, match="blocks the write"):
+        wh.write("staging_events", _event(spark, None))
+    assert [r.ts for r in wh.read("staging_events").collect()] == [1]
+    # Another session finds the same version by its files.
+    again = Warehouse(spark, wh.root, wh.database + "_again").create()
+    assert [r.ts for r in again.read("staging_events").collect()] == [1]
+
+
+def test_an_append_repeated_by_its_load_replaces_its_rows(spark):
+    wh = Warehouse(spark, new_folder(spark, "appends")).create()
+    wh.write("staging_events", _event(spark, 1))
+    for ts, load in ((2, "a"), (3, "a"), (4, "b"), (5, None), (6, None)):
+        wh.write("staging_events", _event(spark, ts), mode="append", load=load)
+    assert sorted(r.ts for r in wh.read("staging_events").collect()) == [1, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("stop_after", ["staging_events", "songplays"])
+def test_resumed_append_adds_its_rows_once(spark, tiny_dir, stop_after):
+    landing, paths = raw.landing_files(spark, tiny_dir), raw.json_paths(spark, tiny_dir)
+    one = Warehouse(spark, new_folder(spark, "once"))
+    expected = _counts(etl.run_etl(one, landing, paths))
+    wh = Warehouse(spark, new_folder(spark, "append"))
+    with pytest.raises(etl.StopRequested):
+        etl.run_etl(wh, landing, paths, mode="append", run_id="r", stop_after=stop_after)
+    assert _counts(etl.run_etl(wh, landing, paths, mode="append", run_id="r", resume=True)) == expected
+    with pytest.raises(ValueError, match="used before"):
+        etl.run_etl(wh, landing, paths, mode="append", run_id="r")
+
+
+def test_a_repeated_window_adds_nothing_twice(spark, tiny_dir):
+    landing, paths = raw.landing_files(spark, tiny_dir), raw.json_paths(spark, tiny_dir)
+    wh = Warehouse(spark, new_folder(spark, "windows"))
+    first = _bag(etl.load_window(wh, landing, paths), ("songplay_id",))
+    assert _bag(etl.load_window(wh, landing, paths), ("songplay_id",)) == first
+    assert _bag(wh.read("songplays"), ("songplay_id",)) == first
