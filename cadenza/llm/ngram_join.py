@@ -5,12 +5,12 @@ Texts with the same words are one text from the start. For the others:
 1. A text's signature is the minimum of its shingles under each of 100 hash functions. Texts that
    agree on all five values of any of 20 bands share a bucket (two texts at 0.8 do with a chance
    of 0.9997).
-2. Every text of a bucket is paired with the bucket's pivots: the texts that meet most others over
-   all their buckets. The original of many edited copies meets them all, so it comes first. The pairs
-   grow with the texts, not with the square of a bucket.
-3. The signatures of a pair are compared step by step. After each step, Bayes' rule gives the chance that
-   the pair reaches the threshold; below ``TOLERANCE`` the pair is dropped.
-4. The shingle sets of the remaining pairs are compared in full.
+2. In a bucket of up to ``CROWD`` texts, all are paired. The signatures of a pair are compared step by
+   step. After each step, Bayes' rule gives the chance that the pair reaches the threshold; below
+   ``TOLERANCE`` the pair is dropped. The shingle sets of the remaining pairs are compared in full.
+3. Larger buckets are dealt into blocks, and every two blocks meet in a task that compares the shingle
+   sets of all their texts. It returns a row per text, not per pair: how many texts it is similar to, and one
+   that stands for its class. A pair that shares several such buckets is compared in one of them.
 
 Links join texts into classes.
 """
@@ -21,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.frames import append, saved, texts_of
@@ -33,7 +33,8 @@ ship(__name__)
 WORDS, THRESHOLD = 5, 0.8
 BANDS, ROWS = 20, 5
 STEP, TOLERANCE = 20, 1e-5
-PIVOTS = 16
+CROWD = 16  # texts of a bucket that are paired row by row, at most
+BLOCK = 512  # texts of a larger bucket that one task compares with as many others
 FACTORS = np.random.default_rng(4).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 KEY = ["text_a", "text_b"]
 
@@ -110,19 +111,20 @@ def least_matches() -> dict[int, int]:
     return {n: next(m for m in range(n + 1) if chance(m, n) >= TOLERANCE) for n in range(STEP, BANDS * ROWS + 1, STEP)}
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``x, y`` of text keys that share a bucket in which one of them is a pivot."""
-    key = F.struct(*KEY)
-    banded = texts.select(key.alias("x"), F.explode("bands").alias("band"))
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``x, band, size`` for each text key and each of its buckets that holds other texts too."""
+    banded = texts.select(F.struct(*KEY).alias("x"), F.explode(F.array_distinct("bands")).alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = saved(banded.join(sizes, "band"), "shared-buckets")
-    known = shared.groupBy("x").agg(F.sum("size").alias("met"))
-    first = Window.partitionBy("band").orderBy(F.desc("met"), "x")
-    pivots = shared.join(known, "x").withColumn("place", F.row_number().over(first)).where(F.col("place") <= PIVOTS)
-    pivots = pivots.groupBy("band").agg(F.collect_list("x").alias("pivots"))
-    met = shared.join(pivots, "band").groupBy("x").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("pivots"))
-    pairs = met.select("x", F.explode("pivots").alias("y")).where("x != y")
-    return pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    return banded.join(sizes, "band").select("x", "band", "size")
+
+
+def candidates(shared: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs ``x, y`` of text keys that share a bucket, but none of the large ones in ``crowds`` (``x, crowds``)."""
+    small = shared.where(F.col("size") <= CROWD).groupBy("band").agg(F.collect_list("x").alias("all"))
+    pairs = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y")).where("x < y").distinct()
+    for side in ("x", "y"):
+        pairs = pairs.join(crowds.select(F.col("x").alias(side), F.col("crowds").alias(f"crowds_{side}")), side, "left")
+    return pairs.where(~F.coalesce(F.arrays_overlap("crowds_x", "crowds_y"), F.lit(False))).select("x", "y")
 
 
 def with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
@@ -165,6 +167,66 @@ def proven(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(compare, pairs.select("x", "y").schema)
 
 
+def compare_blocks(key: tuple, members: pa.Table) -> pa.Table:
+    """Compare the texts of two blocks of a bucket, or all texts of one block with each other."""
+    import zstandard
+
+    band, one, other = (x.as_py() for x in key)
+    members = members.sort_by("block")
+    count = members.num_rows
+    hashes, begin = shingles([zstandard.decompress(t) for t in members.column("packed").to_pylist()])
+    kinds, number = np.unique(hashes, return_inverse=True)
+    of = np.repeat(np.arange(count), np.diff(np.append(begin, len(hashes))))
+    of, number = np.divmod(np.unique(of * len(kinds) + number), len(kinds))
+    size = np.bincount(of, minlength=count)
+    begin = np.cumsum(size) - size
+
+    # Pairs that share a large bucket of a smaller number are compared there.
+    crowds = members.column("crowds").to_pylist()
+    places = {b: k for k, b in enumerate({b for bands in crowds for b in bands if b < band})}
+    before = np.zeros((count, len(places)), bool)
+    for i, bands in enumerate(crowds):
+        before[i, [places[b] for b in bands if b < band]] = True
+
+    copies = members.column("copies").to_numpy()
+    partners, root = np.zeros(count, np.int64), np.arange(count)
+    split = int(np.searchsorted(members.column("block").to_numpy(), one, side="right"))
+    marked = np.zeros(len(kinds), np.int32)
+    for i in range(split):
+        low = i + 1 if one == other else split
+        new = ~before[low:, before[i]].any(axis=1)
+        if not new.any():
+            continue
+        own = number[begin[i] : begin[i] + size[i]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[number[begin[low] :]], begin[low:] - begin[low])
+        marked[own] = 0
+        similar = low + np.flatnonzero(new & (both >= THRESHOLD * (size[i] + size[low:] - both)))
+        partners[i] += copies[similar].sum()
+        partners[similar] += copies[i]
+        joined = np.unique(root[np.append(similar, i)])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    linked = pa.array(np.flatnonzero(partners))
+    x = members.column("x").combine_chunks()
+    return pa.table({"x": x.take(linked), "y": x.take(pa.array(root)).take(linked), "partners": pa.array(partners).take(linked)})
+
+
+def crowd_links(shared: DataFrame, crowds: DataFrame, texts: DataFrame, full: DataFrame) -> DataFrame:
+    """``x, y, partners``: texts of large buckets, another of the same class, and how many rows they resemble.
+
+    A text has a row for each two blocks in which it resembles others; ``partners`` add up over them.
+    """
+    key = F.struct(*KEY).alias("x")
+    members = crowds.join(texts.select(key, "copies"), "x").join(full.select(key, "packed"), "x")
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = shared.where(F.col("size") > CROWD).select("x", "band", blocks.alias("blocks"), F.pmod("x.text_a", blocks).alias("block"))
+    met = dealt.join(members, "x").withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.withColumn("one", F.least("block", "with")).withColumn("other", F.greatest("block", "with")).drop("blocks", "with")
+    kind = "struct<text_a: long, text_b: long>"
+    return met.groupBy("band", "one", "other").applyInArrow(compare_blocks, f"x {kind}, y {kind}, partners long")
+
+
 def normal_texts(docs: DataFrame) -> DataFrame:
     """Key and compressed normal text of each row."""
 
@@ -199,8 +261,8 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, keys: bool = False) -> DataFrame:
     """The class of every row of ``docs`` (``doc_id, text``): ``doc_id, class_id, n_links, kept``.
 
-    ``class_id`` is the smallest ``doc_id`` of the class and ``n_links`` the number of other rows that were
-    compared with this one and found similar, copies included. ``kept`` marks the rows of that smallest ``doc_id``; a
+    ``class_id`` is the smallest ``doc_id`` of the class and ``n_links`` the number of other rows that are
+    similar to this one, copies included. ``kept`` marks the rows of that smallest ``doc_id``; a
     class has one such row, or several if the row itself repeats. A text without words, or null,
     is similar to nothing. A null ``doc_id`` counts as larger than any other. Other columns are
     ignored, and an empty table gives no rows. ``keys`` adds the key of each row's words.
@@ -212,13 +274,18 @@ def near_duplicates(docs: DataFrame, keys: bool = False) -> DataFrame:
         .agg(F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")),
         "texts",
     )
-    open_ = saved(likely(with_both(candidates(texts), texts, "signature")), "likely-pairs")
-    ends = open_.select(F.explode(F.array("x", "y")).alias("x")).distinct().select("x.*")
+    shared = saved(shared_buckets(texts), "shared-buckets")
+    crowds = saved(shared.where(F.col("size") > CROWD).groupBy("x").agg(F.collect_set("band").alias("crowds")), "crowds")
+    open_ = saved(likely(with_both(candidates(shared, crowds), texts, "signature")), "likely-pairs")
+    ends = open_.select(F.explode(F.array("x", "y")).alias("x")).unionByName(crowds.select("x")).distinct().select("x.*")
     full = saved(normal_texts(docs).join(ends, KEY, "left_semi").dropDuplicates(KEY), "linked-texts")
-    links = saved(proven(with_both(open_, full, "packed")), "links")
-    both = links.unionByName(links.select(F.col("y").alias("x"), F.col("x").alias("y")))
+    pairs = saved(proven(with_both(open_, full, "packed")), "links")
+    crowded = saved(crowd_links(shared, crowds, texts, full), "crowd-links")
+    links = pairs.unionByName(crowded.where("x != y").select("x", "y").distinct())
+    both = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y")))
     copies = texts.select(F.struct(*KEY).alias("x"), "copies", "first_id")
-    partners = both.join(copies.select(F.col("x").alias("y"), "copies"), "y").groupBy("x").agg(F.sum("copies").alias("partners"))
+    partners = both.join(copies.select(F.col("x").alias("y"), "copies"), "y").select("x", F.col("copies").alias("partners"))
+    partners = partners.unionByName(crowded.select("x", "partners")).groupBy("x").agg(F.sum("partners").alias("partners"))
     found = copies.join(components(links), "x", "left").join(partners, "x", "left").withColumn("class", F.coalesce("class", "x"))
     first = found.groupBy("class").agg(F.min("first_id").alias("class_id"))
     found = found.join(first, "class").select(

@@ -68,6 +68,25 @@ def test_near_duplicates_join_similar_texts_only(spark):
     assert sum(r.kept for r in rows.values()) == len({r.class_id for r in rows.values()})
 
 
+@pytest.mark.parametrize("block", [512, 16])
+def test_all_links_of_large_families_count(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    base, other, texts = prose(15, 200).split(), prose(16, 200).split(), []
+    for k in range(60):  # about 0.9 to each other
+        texts.append(" ".join([*base[: 3 * k], f"own{k}", *base[3 * k + 1 :]]))
+    for k in range(60):  # below 0.8 to each other, but for the near copy of each
+        own = {(7 * k + 45 * j) % 200: f"own{k}x{j}" for j in range(4)}
+        words = [own.get(i, w) for i, w in enumerate(other)]
+        texts += [" ".join(words), " ".join([*words[:-1], "last"])]
+    texts.append(texts[0])
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    similar = [[j for j, b in enumerate(sets) if j != i and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
+    rows = {r.doc_id: r for r in ngram_join.near_duplicates(table(spark, list(enumerate(texts)))).collect()}
+    assert [rows[i].n_links for i in range(len(texts))] == [len(found) for found in similar]
+    assert all(rows[i].class_id == rows[j].class_id for i, found in enumerate(similar) for j in found)
+    assert len({r.class_id for r in rows.values()}) > 2
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     docs = table(spark, [(5, prose(14, 40), "a"), (3, prose(14, 40), "b"), (3, prose(14, 40), "b"), (9, None, "c")], "doc_id long, text string, class_id string")
     assert sorted((r.doc_id, r.class_id) for r in ngram_join.one_of_each(docs).collect()) == [(3, "b"), (9, "c")]
