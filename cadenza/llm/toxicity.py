@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm import ngram_join
 from cadenza.llm.frames import append, texts_of
 from cadenza.shipping import ship
 
@@ -29,7 +30,6 @@ ship(__name__)
 
 SAMPLE = 4000  # labelled texts to train on, at most
 FIELD_WORDS = 250_000  # about so many of their words fit the field, half from toxic texts
-ENDS = 40  # characters
 BEGINNINGS = (4, 5, 6)
 ROUNDS, RATE, PENALTY = 30, 1.0, 1e-3
 REMEMBERED = 400_000
@@ -113,14 +113,31 @@ def toxic_words(texts: list[str], toxic: np.ndarray) -> set[str]:
 
 
 def without_copies(texts: list[str], labels: list[int]) -> tuple[list[str], list[int]]:
-    """Leave out texts that begin or end like an earlier one: copies would make chance look like a rule."""
-    seen, kept = set(), []
-    for text, label in zip(texts, labels):
-        ends = {text[:ENDS], text[-ENDS:]}
-        if seen.isdisjoint(ends):
-            kept.append((text, label))
-        seen |= ends
-    return [t for t, _ in kept], [x for _, x in kept]
+    """Leave out near copies of earlier texts, judged by all their words: copies would make chance look like a rule."""
+    first: dict[bytes, int] = {}
+    for i, text in enumerate(texts):
+        first.setdefault(ngram_join.normal(text), i)
+    stay = set(first.values())
+    different, sets, buckets = [x for x in first if x], [], []
+    for k in range(0, len(different), 100):
+        part = different[k : k + 100]
+        hashes, begin = ngram_join.shingles(part)
+        sets += map(np.unique, np.split(hashes, begin[1:]))
+        buckets += ngram_join.buckets(ngram_join.signatures(part)).tolist()
+    kinds, flat = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_inverse=True)
+    sets = np.split(flat, np.cumsum([len(x) for x in sets])[:-1]) if sets else []
+    marked, met = np.zeros(len(kinds), bool), {}
+    for i, (words, own) in enumerate(zip(different, sets)):
+        marked[own] = True
+        for j in {j for b in buckets[i] for j in met.get(b, ())}:
+            both = np.count_nonzero(marked[sets[j]])
+            if both >= ngram_join.THRESHOLD * (len(own) + len(sets[j]) - both):
+                stay.discard(first[words])
+                break
+        marked[own] = False
+        for b in buckets[i]:
+            met.setdefault(b, []).append(i)
+    return [texts[i] for i in sorted(stay)], [labels[i] for i in sorted(stay)]
 
 
 def train(texts: list[str], labels: list[int]) -> Model:

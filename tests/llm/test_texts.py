@@ -129,6 +129,15 @@ def test_toxic_words_are_tagged_in_texts_not_seen_in_training(spark):
     assert rows[900].score == rows[901].score < 0.3 and rows[900].toxic_spans == []
 
 
+def test_texts_with_a_common_ending_all_count_in_training():
+    footer = " " + prose(30, 12)
+    texts = [prose(2000 + k, 60) + footer for k in range(20)]
+    copies = [texts[3] + " again", texts[4].upper(), "", ""]
+    kept, labels = toxicity.without_copies([*texts, *copies], [*range(20), 90, 91, 92, 93])
+    assert kept == [*texts, ""] and labels == [*range(20), 92]
+    assert toxicity.without_copies([], []) == ([], [])
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if "TOKENIZER_DIR" not in os.environ:
