@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import decontaminate, ngram_join, packing, page_text, suffix_dedup, top_k, toxicity, url_filter, warc
+from cadenza.llm import decontaminate, ngram_join, packing, page_text, suffix_dedup, token_records, top_k, toxicity, url_filter, warc
+from cadenza.session import new_folder
 from cadenza.sources.raw import table_path
 
 TOXIC = 0.3
@@ -51,6 +52,13 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(table(spark, data_dir, "documents"), tokenizer_path())
 
 
+def write_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, written to record files and read back from them."""
+    folder = new_folder(spark, "token-records")
+    index = token_records.write_records(table(spark, data_dir, "documents"), folder, tokenizer_path())
+    return token_records.read_records(token_records.file_order(index), folder, keep_ids=False)
+
+
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL with its verdict and the rule behind it, if any."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +49,13 @@ def merge_ranks(model: str) -> dict[bytes, int]:
 
 
 def encoder(model: str):
-    """A function that gives a text's token ids; control strings in a text are plain text."""
+    """A function that gives a text's token ids; a special token spelled out in a text gets its own id."""
     import tiktoken
 
-    special = {x["content"].encode() for x in json.loads(model).get("added_tokens", [])}
-    ranks = {word: i for word, i in merge_ranks(model).items() if word not in special}
-    return tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+    special = {x["content"]: x["id"] for x in json.loads(model).get("added_tokens", [])}
+    ranks = {word: i for word, i in merge_ranks(model).items() if word.decode("utf-8", "replace") not in special}
+    coder = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return partial(coder.encode_to_numpy, allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, model: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
@@ -69,7 +71,7 @@ def token_pieces(docs: DataFrame, model: str, capacity: int, end_id: int, keep_i
         for part in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), texts_of(part.column("text"))):
-                ids = encode(text, disallowed_special=()).astype("<u4").tobytes() + end
+                ids = encode(text).astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 edges = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):

@@ -151,7 +151,6 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, tokenizer):
     texts = [prose(k, 3 + 17 * k % 300) for k in range(60)] + ["", None, "a  b\n\n <|endoftext|> ", prose(1, 2000)]
     rows = packing.pack(table(spark, [*enumerate(texts), (0, texts[0])]), tokenizer, capacity=256, keep_ids=True).collect()
     coder = Tokenizer.from_file(tokenizer)
-    coder.encode_special_tokens = True
     for i, text in enumerate(texts[1:], 1):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         assert [x for r in own for x in r.ids] == coder.encode(text or "", add_special_tokens=False).ids + [2]
