@@ -108,12 +108,12 @@ class CommonExtensions:
         steps = self.steps[a % PERIOD, b % PERIOD]
         equal = self.compare(a, b, steps)
         far = np.flatnonzero((equal == steps) & (np.maximum(a, b) + steps < self.n))
-        ranks = np.sort([self.rank[self.sample[x[far] + steps[far]]] for x in (a, b)], axis=0)
-        power = np.frexp(ranks[1] - ranks[0])[1] - 1
+        ranks = [self.rank[self.sample[x[far] + steps[far]]] for x in (a, b)]
+        first, last = np.minimum(*ranks), np.maximum(*ranks)
+        power = np.frexp(last - first)[1] - 1
         for k in np.unique(power):
             some = power == k
-            low, high = ranks[:, some]
-            equal[far[some]] += np.minimum(self.least[k][low], self.least[k][high - (1 << k)])
+            equal[far[some]] += np.minimum(self.least[k][first[some]], self.least[k][last[some] - (1 << k)])
         return equal
 
 
