@@ -23,8 +23,13 @@ def plays(events: DataFrame, page: str = PLAY_PAGE) -> DataFrame:
     return events.where(F.col("page") == F.lit(page))
 
 
-def songplays_without_id(events: DataFrame, staging_songs: DataFrame, tolerance: float = 2) -> DataFrame:
-    """Play facts before ids are given: every (play, matching record) and unmatched plays once."""
+def songplays_without_id(
+    events: DataFrame, staging_songs: DataFrame, tolerance: float = 2, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Play facts before ids are given: every (play, matching record) and unmatched plays once.
+
+    ``keep`` names further columns of ``events`` to carry along.
+    """
     p = plays(events).select(
         epoch_ms_to_start_time("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
@@ -35,9 +40,10 @@ def songplays_without_id(events: DataFrame, staging_songs: DataFrame, tolerance:
         "song",
         "artist",
         "length",
+        *[c for c in keep if c not in ("song", "artist", "length")],
     )
     m = match_plays(p, staging_songs, keep=("song_id", "artist_id"), tolerance=tolerance, split_hot_keys=True)
-    return m.select(*[c for c in SONGPLAYS.columns if c != "songplay_id"])
+    return m.select(*[c for c in SONGPLAYS.columns if c != "songplay_id"], *keep)
 
 
 def build_songplays(

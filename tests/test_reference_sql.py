@@ -10,7 +10,7 @@ import pytest
 from cadenza.jobs.sql import available, reference_sql
 from tests.conftest import assert_same_rows, duck
 
-MODULES = ["warehouse", "analytics", "checks", "etl", "landing", "models", "streams", "blocks"]
+MODULES = ["warehouse", "analytics", "checks", "upkeep", "etl", "landing", "models", "streams", "blocks"]
 # Reports whose row order is part of the result.
 ORDERED = {"top_songs", "top_usage_hours", "top_artists", "top_artists_unique_keys", "top_users", "top_users_unique_keys"}
 
