@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.jobs.warehouse import staging_events, staging_songs
 from cadenza.plans import activity as A
 from cadenza.plans import matching as M
+from cadenza.plans import playback, statements
 from cadenza.plans import star
 from cadenza.sources import raw
 
@@ -119,3 +120,23 @@ def session_length_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched plays and distinct real listeners per artist id and UTC day."""
     return M.artist_daily_reach(staging_events(spark, data_dir), staging_songs(spark, data_dir))
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most songs streaming at one moment of each day, and when that was first so."""
+    return playback.peak_concurrent(playback.played_spans(raw.listen_log(spark, data_dir)))
+
+
+def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each song's plays that the listener's next song cut short."""
+    return playback.skip_rates(raw.listen_log(spark, data_dir))
+
+
+def listener_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's year: time listened, favourite artist and song, longest run of days with music."""
+    return statements.year_review(raw.listen_log(spark, data_dir))
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly share of the payout when every listener weighs the same."""
+    return statements.payout_shares(raw.listen_log(spark, data_dir), staging_songs(spark, data_dir))
