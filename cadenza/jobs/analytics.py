@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.jobs.warehouse import staging_events, staging_songs
 from cadenza.plans import activity as A
 from cadenza.plans import matching as M
-from cadenza.plans import playback, statements
+from cadenza.plans import communities, playback, statements
 from cadenza.plans import star
+from cadenza.plans.activity import real_user
+from cadenza.plans.reports import songplay_counts
 from cadenza.sources import raw
 
 
@@ -140,3 +143,26 @@ def listener_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's monthly share of the payout when every listener weighs the same."""
     return statements.payout_shares(raw.listen_log(spark, data_dir), staging_songs(spark, data_dir))
+
+
+def suggest_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog songs written much like the songs of plays that matched none."""
+    return M.suggest_matches(staging_events(spark, data_dir), staging_songs(spark, data_dir))
+
+
+def _artists_heard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songplay_counts(staging_events(spark, data_dir), staging_songs(spark, data_dir), ["artist_id", "user_id"])
+
+
+def artist_co_listen_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists that share at least three listeners, with how many they share."""
+    return communities.shared_listeners(_artists_heard(spark, data_dir).where(real_user("user_id")))
+
+
+def artist_co_listen_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of artists linked by at least three shared listeners; an unlinked artist is alone."""
+    heard = _artists_heard(spark, data_dir).where(F.col("artist_id").isNotNull()).checkpoint()
+    pairs = communities.shared_listeners(heard.where(real_user("user_id")))
+    links = pairs.select(F.col("artist_a").alias("a"), F.col("artist_b").alias("b"))
+    found = communities.components(heard.select(F.col("artist_id").alias("vertex")), links)
+    return found.withColumnRenamed("vertex", "artist_id")
