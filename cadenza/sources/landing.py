@@ -5,7 +5,7 @@ line, song files one JSON object each. A file may land several times; only its l
 is its content. Lines are parsed by Spark's JSON reader with explicit schemas (never
 inferred), and every staging column is bound and typed:
 
-* log lines bind column *i* to the *i*-th path of the path list; song lines bind by key name;
+* log lines bind column *i* to the *i*-th path of the path list, at any depth; song lines bind by key name;
 * text columns take JSON strings as they are, and JSON numbers as their literal text (the JSON
   reader would rewrite 57.10000 or 1541105830796.0, so the literal is taken from the line);
 * integer columns take integers, numbers with a zero fraction and quoted digit strings;
@@ -37,7 +37,8 @@ LINE_COLUMNS = ("line_id", "path", "line_no")
 # Rejection reasons, in the order they are tested.
 MALFORMED, BAD_VALUE, NULL_TS, TOO_LONG = "malformed", "bad_value", "null_ts", "too_long"
 
-_TOP_KEY = re.compile(r"""^\$(?:\[\s*'([^']*)'\s*\]|\.([A-Za-z_][A-Za-z0-9_]*))$""")
+# One step of a JSON path: ['name'], .name or [position].
+_STEP = re.compile(r"""\[\s*'([^']*)'\s*\]|\.([A-Za-z_][A-Za-z0-9_]*)|\[\s*([0-9]+)\s*\]""")
 
 
 def under(prefix: str) -> Column:
@@ -85,11 +86,15 @@ class Binding:
     path: str
 
     @property
-    def top_key(self) -> str | None:
-        m = _TOP_KEY.match(self.path)
-        if not m:
-            return None
-        return m.group(1) if m.group(1) is not None else m.group(2)
+    def steps(self) -> tuple[str | int, ...]:
+        """The keys and list positions that lead to the value."""
+        found, at = [], 1
+        while self.path.startswith("$") and at < len(self.path) and (m := _STEP.match(self.path, at)):
+            found.append(int(m[3]) if m[3] is not None else m[1] if m[1] is not None else m[2])
+            at = m.end()
+        if at != len(self.path) or not found or not isinstance(found[-1], str):
+            raise ValueError(f"a path gives keys and list positions and ends with a key, such as $['a'][0]['b'], got {self.path}")
+        return tuple(found)
 
 
 def bindings_by_name(spec: TableSpec) -> list[Binding]:
@@ -138,13 +143,21 @@ def _top_level(body: Column) -> Column:
     return F.when(body.rlike(r"[:,\[]\s*[\{\[]"), F.regexp_replace(shallow, "\u0001", "{")).otherwise(body)
 
 
-def _token(key: str, text: Column) -> Column:
-    """The raw start of the key's value in the line, for text that may not come from a JSON
+def _token(key: str, text: Column, within: Column) -> Column:
+    """The raw start of the key's value in an object, for text that may not come from a JSON
     string: the whole literal of a number, else its first character; null for other text."""
-    tok = F.regexp_extract(_top_level(F.col("body")), _token_pattern(key, r"(-?[0-9][0-9.eE+\-]*|.)"), 1)
+    tok = F.regexp_extract(_top_level(within), _token_pattern(key, r"(-?[0-9][0-9.eE+\-]*|.)"), 1)
     return F.when(text.rlike(_SUSPECT_TEXT), tok)
 
 
+def _inner(outer: Column, step: str | int) -> Column:
+    """The JSON text of the object or list that one step leads to; null when there is none."""
+    if isinstance(step, int):
+        return F.get(F.from_json(outer, "array<string>"), F.lit(step))
+    text = F.from_json(outer, T.StructType([T.StructField(step, T.StringType())])).getField(step)
+    return F.when(_token(step, text, outer).isin("{", "["), text)
+
+
 def _text_value(text: Column, tok: Column) -> tuple[Column, Column]:
     """(value, bad) of a text column from its parsed text and raw token.
 
@@ -181,52 +194,64 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(
-    lines: DataFrame, spec: TableSpec, bindings: list[Binding], require: tuple[str, ...] = (), keep: tuple[str, ...] = ()
+    lines: DataFrame,
+    spec: TableSpec,
+    bindings: list[Binding],
+    require: tuple[str, ...] = (),
+    keep: tuple[str, ...] = (),
+    max_bytes: int | None = MAX_TEXT_BYTES,
 ) -> DataFrame:
     """Typed staging columns plus ``reason`` (null when the line is accepted) for every line.
 
-    Each line is parsed twice by Spark's JSON reader: once with every bound key as text, which
+    A path may lead through objects and lists; one that leads nowhere gives null. Each object that holds bound
+    values is parsed twice by Spark's JSON reader: once with every bound key as text, which
     also marks lines that are not one JSON object, and once with the numeric keys as
     decimal(38,18), which reads number literals (and quoted numbers) exactly. ``require`` names
     columns that must hold a value (the log time); a line without one is rejected as
-    ``null_ts``. ``keep`` names further line columns to carry along.
+    ``null_ts``. ``keep`` names further line columns to carry along. Text over ``max_bytes`` is rejected, unless
+    that is None.
     """
-    for b in bindings:
-        if b.top_key is None:
-            raise ValueError(f"only top-level paths such as $['name'] can be bound, got {b.path}")
     types = {f.name: f.dataType for f in spec.schema.fields}
-    keys = list(dict.fromkeys(b.top_key for b in bindings))
-    numeric_keys = list(dict.fromkeys(b.top_key for b in bindings if not isinstance(types[b.column], T.StringType)))
-    as_text = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField("_corrupt", T.StringType())])
-    as_number = T.StructType([T.StructField(k, T.DecimalType(38, 18)) for k in numeric_keys])
     line_cols = (*LINE_COLUMNS, *keep)
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    v = lines.select(
-        *line_cols,
-        "body",
-        F.from_json("body", as_text, opts).alias("_t"),
-        F.from_json("body", as_number, {"mode": "PERMISSIVE"}).alias("_n"),
-    )
+    # The objects that hold the values, by the steps that lead there; the line itself comes first.
+    holders = [(), *sorted({b.steps[:n] for b in bindings for n in range(1, len(b.steps))}, key=lambda x: (len(x), str(x)))]
+    held_in = {steps: "body" if not steps else f"_in{i}" for i, steps in enumerate(holders)}
+    v = lines.select(*line_cols, "body")
+    for steps in holders[1:]:
+        v = v.withColumn(held_in[steps], _inner(F.col(held_in[steps[:-1]]), steps[-1]))
+    parsed, tokens, opts = [], {}, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    for i, steps in enumerate(holders):
+        here = [b for b in bindings if b.steps[:-1] == steps]
+        keys = list(dict.fromkeys(b.steps[-1] for b in here))
+        numeric_keys = list(dict.fromkeys(b.steps[-1] for b in here if not isinstance(types[b.column], T.StringType)))
+        as_text = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField("_corrupt", T.StringType())])
+        as_number = T.StructType([T.StructField(k, T.DecimalType(38, 18)) for k in numeric_keys])
+        parsed.append(F.from_json(held_in[steps], as_text, opts).alias(f"_t{i}"))
+        if numeric_keys:
+            parsed.append(F.from_json(held_in[steps], as_number, {"mode": "PERMISSIVE"}).alias(f"_n{i}"))
+        for k in dict.fromkeys(b.steps[-1] for b in here if isinstance(types[b.column], T.StringType)):
+            tokens[(*steps, k)] = _token(k, F.col(f"_t{i}").getField(k), F.col(held_in[steps])).alias(f"_tok{len(tokens)}")
+    v = v.select("*", *parsed)
     # One object per line: it parses, it is an object, and nothing follows it.
     obj = (
-        F.col("_t").isNotNull()
-        & F.col("_t._corrupt").isNull()
+        F.col("_t0").isNotNull()
+        & F.col("_t0._corrupt").isNull()
         & F.col("body").rlike(r"^\s*\{")
         & F.col("body").rlike(r"\}\s*$")
         & (F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1)
     )
-    text_keys = [k for k in keys if k not in numeric_keys or any(
-        b.top_key == k and isinstance(types[b.column], T.StringType) for b in bindings)]
-    tokens = {k: f"_tok{i}" for i, k in enumerate(text_keys)}
-    v = v.select("*", *[_token(k, F.col("_t").getField(k)).alias(t) for k, t in tokens.items()])
+    v = v.select("*", *tokens.values())
+    token_of = {steps: f"_tok{i}" for i, steps in enumerate(tokens)}
     typed, bads, longs = [], [], []
     for b in bindings:
-        text = F.col("_t").getField(b.top_key)
+        i = holders.index(b.steps[:-1])
+        text = F.col(f"_t{i}").getField(b.steps[-1])
         if isinstance(types[b.column], T.StringType):
-            value, bad = _text_value(text, F.col(tokens[b.top_key]))
-            longs.append(utf8_bytes(F.col(b.column)) > MAX_TEXT_BYTES)
+            value, bad = _text_value(text, F.col(token_of[b.steps]))
+            if max_bytes is not None:
+                longs.append(utf8_bytes(F.col(b.column)) > max_bytes)
         else:
-            value, bad = _number_value(types[b.column], text, F.col("_n").getField(b.top_key))
+            value, bad = _number_value(types[b.column], text, F.col(f"_n{i}").getField(b.steps[-1]))
         typed.append(value.alias(b.column))
         bads.append(bad)
     any_bad_expr = F.lit(False)
@@ -253,8 +278,10 @@ def parse_lines(
     return staged.select(*line_cols, F.inline(F.array(row)))
 
 
-def parse_log_lines(lines: DataFrame, paths: list[tuple[int, str]], keep: tuple[str, ...] = ()) -> DataFrame:
-    return parse_lines(lines, STAGING_EVENTS, bindings_from_paths(STAGING_EVENTS, paths), require=("ts",), keep=keep)
+def parse_log_lines(
+    lines: DataFrame, paths: list[tuple[int, str]], keep: tuple[str, ...] = (), max_bytes: int | None = MAX_TEXT_BYTES
+) -> DataFrame:
+    return parse_lines(lines, STAGING_EVENTS, bindings_from_paths(STAGING_EVENTS, paths), ("ts",), keep, max_bytes)
 
 
 def parse_song_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -9,6 +9,9 @@ import inspect
 import pytest
 from pyspark.sql import DataFrame
 
+from cadenza.jobs import landing, warehouse
+from cadenza.plans import star
+
 MODULES = ["warehouse", "analytics", "checks", "landing", "blocks"]
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython")
 
@@ -33,6 +36,26 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# Jobs that write a table return a scan of it, so their inputs to the write are checked.
+WRITTEN = {
+    "songplays": lambda spark, d: star.build_songplays(warehouse.staging_events(spark, d), warehouse.staging_songs(spark, d)),
+    "users": lambda spark, d: star.build_users(warehouse.staging_events(spark, d)),
+    "songs": lambda spark, d: star.build_songs(warehouse.staging_songs(spark, d)),
+    "artists": lambda spark, d: star.build_artists(warehouse.staging_songs(spark, d)),
+    "time": lambda spark, d: star.build_time(warehouse.staging_events(spark, d)),
+    "log lines": landing.parsed_log,
+    "song lines": landing.parsed_songs,
+}
+
+
+@pytest.mark.parametrize("name", WRITTEN)
+def test_no_nested_loops_or_row_udfs_before_a_write(spark, tiny_dir, name):
+    plan = _plan(WRITTEN[name](spark, tiny_dir))
+    assert len(plan.splitlines()) > 2
+    for op in FORBIDDEN:
+        assert op not in plan, op
+
+
 @pytest.mark.parametrize("name,fn", _jobs(), ids=[n for n, _ in _jobs()])
 def test_no_nested_loops_or_row_udfs(spark, tiny_dir, name, fn):
     plan = _plan(fn(spark, tiny_dir))
@@ -41,16 +64,12 @@ def test_no_nested_loops_or_row_udfs(spark, tiny_dir, name, fn):
 
 
 def test_play_scan_is_pruned_and_filtered(spark, small_dir):
-    from cadenza.jobs import warehouse
-
     plan = _plan(warehouse.top_songs(spark, small_dir))
     assert "EqualTo(page,NextSong)" in plan
     assert "ReadSchema: struct<artist:string,length:double,page:string,song:string>" in plan
 
 
 def test_catalog_match_is_an_equi_join(spark, small_dir):
-    from cadenza.jobs import warehouse
-
-    plan = _plan(warehouse.build_songplays(spark, small_dir))
+    plan = _plan(WRITTEN["songplays"](spark, small_dir))
     assert "HashJoin" in plan or "SortMergeJoin" in plan
     assert "LeftOuter" in plan
