@@ -49,10 +49,18 @@ def visit_parts(parts: Column) -> Column:
         return (size * F.coalesce(p.units, F.lit(1))).cast("long")
 
     placeholder = lambda p: F.concat(F.lit("<|"), escape(F.coalesce(p.kind, F.lit("unknown"))), F.lit("|>"))
+    # Neighbouring texts are joined before they are escaped: a control string may begin in one and end in the next.
+    state = lambda done, text: F.struct(done.alias("done"), text.alias("text"))
+    whole = F.aggregate(
+        parts,
+        state(F.lit(""), F.lit("")),
+        lambda s, p: F.when(p.kind.eqNullSafe("text"), state(s.done, F.concat(s.text, F.coalesce(p.text, F.lit(""))))).otherwise(
+            state(F.concat(s.done, escape(s.text), placeholder(p)), F.lit(""))
+        ),
+        lambda s: F.concat(s.done, escape(s.text)),
+    )
     return F.struct(
-        F.array_join(
-            F.transform(parts, lambda p: F.when(p.kind.eqNullSafe("text"), escape(p.text)).otherwise(placeholder(p))), ""
-        ).alias("text"),
+        whole.alias("text"),
         F.transform(files, lambda p: F.struct(p.kind.alias("kind"), p.ref.alias("ref"), tokens(p).alias("tokens"))).alias(
             "attachments"
         ),

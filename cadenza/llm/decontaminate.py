@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.frames import append, texts_of
+from cadenza.llm.frames import append, saved, texts_of
 from cadenza.shipping import ship
 
 ship(__name__)
@@ -50,17 +50,19 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
 class Index:
     """Posting lists of benchmark items, with the largest share of each block of postings."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], seen: dict[str, int], number: int, mean: float, longest: int):
+        """``seen`` tells how many of all ``number`` items have each word, and ``mean`` and ``longest`` how many words they have.
+
+        An index of some of the items only thus scores them as one of all items would.
+        """
         self.items = [(i, *map(grams, question_and_answer(text))) for i, text in items]
         counts = [Counter(split_words(text.lower())) for _, text in items]
-        seen = Counter(w for c in counts for w in c)
-        self.longest = max((c.total() for c in counts), default=1)
-        mean = sum(c.total() for c in counts) / max(1, len(counts)) or 1
+        self.longest = longest
         lists = defaultdict(list)
         self.shares: list[dict[str, float]] = []
         for i, c in enumerate(counts):
             norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * c.total() / mean)
-            weight = {w: log(1 + (len(items) - seen[w] + 0.5) / (seen[w] + 0.5)) * n * (SATURATION + 1) / (n + norm) for w, n in c.items()}
+            weight = {w: log(1 + (number - seen[w] + 0.5) / (seen[w] + 0.5)) * n * (SATURATION + 1) / (n + norm) for w, n in c.items()}
             total = sum(weight.values())
             self.shares.append({w: x / total for w, x in weight.items()})
             for w, share in self.shares[-1].items():
@@ -166,7 +168,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     input is replaced, and an empty table on either side gives no leaks.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    parts = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    words = append(items, "text", "words array<string>", lambda part: [pa.array([split_words(x.lower()) for x in texts_of(part.column("text"))], pa.list_(pa.string()))])
+    items = saved(words.where("size(words) > 0").withColumn("part_key", F.xxhash64("item_id", "text")), "benchmark-items")
+    number, mean, longest = items.agg(F.count("*"), F.coalesce(F.avg(F.size("words")), F.lit(1.0)), F.coalesce(F.max(F.size("words")), F.lit(1))).first()
+    parts = max(1, -(-number // ITEMS_AT_ONCE))
+    each = lambda some: some.select(F.explode(F.array_distinct("words")).alias("word"))
+    seen = each(items).groupBy("word").agg(F.count("*").alias("n"))
     kind = pa.list_(pa.struct([("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap"))]))
 
     def search(docs: DataFrame, index: Index, name: str) -> DataFrame:
@@ -182,8 +189,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     docs, names = docs.drop("leaks"), []
     for k in range(parts):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).orderBy("item_id", "text").collect()
-        index = Index([(r.item_id, r.text) for r in some if split_words(r.text)])
+        some = items.where(F.pmod("part_key", F.lit(parts)) == k)
+        own = seen if parts == 1 else seen.join(each(some).distinct(), "word")
+        rows = some.orderBy("item_id", "text").select("item_id", "text").collect()
+        index = Index([(r.item_id, r.text) for r in rows], dict(map(tuple, own.collect())), number, mean, longest)
         names.append(f"_leaks_{k}")
         docs = search(docs, index, names[-1])
     return docs.withColumn("leaks", F.concat(*names)).drop(*names)

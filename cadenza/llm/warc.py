@@ -171,7 +171,8 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                 if rows:
                     yield batch(rows)
 
-    return archives.repartition("path").mapInArrow(run, FIELDS + (", payload binary" if payloads else ""))
+    # A given number, or else the few paths would end up in one task.
+    return archives.repartition(max(1, archives.count()), "path").mapInArrow(run, FIELDS + (", payload binary" if payloads else ""))
 
 
 def archive(pages: DataFrame) -> DataFrame:

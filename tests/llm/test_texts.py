@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -104,13 +105,27 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
 
 
 def test_posting_lists_find_what_full_scoring_finds():
-    index = decontaminate.Index([(k, prose(300 + k, 25)) for k in range(200)])
+    items = [(k, prose(300 + k, 25)) for k in range(200)]
+    seen = Counter(w for _, text in items for w in set(text.split()))
+    index = decontaminate.Index(items, seen, len(items), 25, 25)
     for k in range(60):
         words = set(prose(300 + k, 18 + k % 8).split())
         expected = {i for i, shares in enumerate(index.shares) if sum(s for w, s in shares.items() if w in words) >= decontaminate.THRESHOLD}
         assert {i for i, _ in index.search(words)} == expected
 
 
+def test_a_split_index_finds_the_same_with_the_same_scores(spark, monkeypatch):
+    items = [(k, prose(500 + k, 30)) for k in range(40)]
+    rng = random.Random(8)
+    edited = [" ".join(w if rng.random() > 0.06 else "changed" for w in text.split()) for _, text in items]
+    docs = table(spark, [*enumerate(edited), (99, None)])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    find = lambda: sorted((r.doc_id, [(x.item_id, round(x.score, 9)) for x in sorted(r.leaks)]) for r in decontaminate.find_leaks(docs, benchmark).collect())
+    whole = find()
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 7)
+    assert find() == whole and sum(bool(x) for _, x in whole) > 5
+
+
 def test_toxic_words_are_tagged_in_texts_not_seen_in_training(spark):
     bad = ["grumpf", "snarkel", "blortig"]  # invented insults
     texts, labels = [], []
