@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cadenza.session import new_folder
+from cadenza.session import file_system, new_folder
 from cadenza.shipping import ship
 
 ship(__name__)
@@ -20,6 +21,10 @@ SLICE_BYTES = 1 << 20
 BATCH_ROWS = 1000
 
 
+# Folders of the tables that this process has saved.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and return the table read back.
 
@@ -27,7 +32,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned. Everything made from them must have been saved before."""
+    for table in tables:
+        fs, where = file_system(table.sparkSession, _folders.pop(table))
+        fs.delete(where, True)
 
 
 def short_batches(df: DataFrame) -> DataFrame:

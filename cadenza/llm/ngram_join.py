@@ -8,8 +8,8 @@ Texts with the same words are one text from the start. For the others:
 2. In a bucket of up to ``CROWD`` texts, all are paired. The signatures of a pair are compared step by
    step. After each step, Bayes' rule gives the chance that the pair reaches the threshold; below
    ``TOLERANCE`` the pair is dropped. The shingle sets of the remaining pairs are compared in full.
-3. Larger buckets are dealt into blocks, and every two blocks meet in a task that compares the shingle
-   sets of all their texts. It returns a row per text, not per pair: how many texts it is similar to, and one
+3. Larger buckets are dealt into blocks, and every two blocks meet in a task that does the same with all
+   their texts. It returns a row per text, not per pair: how many texts it is similar to, and one
    that stands for its class. A pair that shares several such buckets is compared in one of them.
 
 Links join texts into classes.
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.frames import append, saved, texts_of
+from cadenza.llm.frames import append, discard, saved, texts_of
 from cadenza.llm.rolling import PrefixHashes, mixed
 from cadenza.shipping import ship
 
@@ -34,7 +34,8 @@ WORDS, THRESHOLD = 5, 0.8
 BANDS, ROWS = 20, 5
 STEP, TOLERANCE = 20, 1e-5
 CROWD = 16  # texts of a bucket that are paired row by row, at most
-BLOCK = 512  # texts of a larger bucket that one task compares with as many others
+# What one task compares of a larger bucket with as much again: texts at most, and bytes on average.
+BLOCK, BLOCK_BYTES = 4096, 8 << 20
 FACTORS = np.random.default_rng(4).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 KEY = ["text_a", "text_b"]
 
@@ -71,9 +72,8 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(word, opening)
 
 
-def signatures(texts: list[bytes]) -> np.ndarray:
-    """One row of minimum hashes for each normal, non-empty text."""
-    hashes, begin = shingles(texts)
+def signatures(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """One row of minimum hashes for each text, given its shingles."""
     return np.stack([np.minimum.reduceat(hashes * f, begin) >> np.uint64(32) for f in FACTORS], axis=1).astype(np.uint32)
 
 
@@ -91,12 +91,13 @@ def sketch(docs: DataFrame) -> DataFrame:
         full = [i for i, x in enumerate(texts) if x]
         signature, bands = [b""] * len(texts), [[]] * len(texts)
         if full:
-            made = signatures([texts[i] for i in full])
+            made = signatures(*shingles([texts[i] for i in full]))
             for i, row, band in zip(full, made, buckets(made)):
                 signature[i], bands[i] = row.tobytes(), band
-        return [*word_keys(texts), pa.array(signature, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+        sizes = pa.array(map(len, texts), pa.int64())
+        return [*word_keys(texts), pa.array(signature, pa.binary()), pa.array(bands, pa.list_(pa.int64())), sizes]
 
-    return append(docs, "text", "text_a long, text_b long, signature binary, bands array<long>", compute).drop("text")
+    return append(docs, "text", "text_a long, text_b long, signature binary, bands array<long>, n_bytes long", compute).drop("text")
 
 
 def least_matches() -> dict[int, int]:
@@ -112,10 +113,10 @@ def least_matches() -> dict[int, int]:
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """``x, band, size`` for each text key and each of its buckets that holds other texts too."""
-    banded = texts.select(F.struct(*KEY).alias("x"), F.explode(F.array_distinct("bands")).alias("band"))
-    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    return banded.join(sizes, "band").select("x", "band", "size")
+    """``x, band, size, bytes`` for each text key and each of its buckets that holds other texts too."""
+    banded = texts.select(F.struct(*KEY).alias("x"), "n_bytes", F.explode(F.array_distinct("bands")).alias("band"))
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size"), F.sum("n_bytes").alias("bytes")).where("size > 1")
+    return banded.join(sizes, "band").select("x", "band", "size", "bytes")
 
 
 def candidates(shared: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -175,6 +176,7 @@ def compare_blocks(key: tuple, members: pa.Table) -> pa.Table:
     members = members.sort_by("block")
     count = members.num_rows
     hashes, begin = shingles([zstandard.decompress(t) for t in members.column("packed").to_pylist()])
+    signature, needed = signatures(hashes, begin), least_matches()
     kinds, number = np.unique(hashes, return_inverse=True)
     of = np.repeat(np.arange(count), np.diff(np.append(begin, len(hashes))))
     of, number = np.divmod(np.unique(of * len(kinds) + number), len(kinds))
@@ -194,14 +196,20 @@ def compare_blocks(key: tuple, members: pa.Table) -> pa.Table:
     marked = np.zeros(len(kinds), np.int32)
     for i in range(split):
         low = i + 1 if one == other else split
-        new = ~before[low:, before[i]].any(axis=1)
-        if not new.any():
+        near = low + np.flatnonzero(~before[low:, before[i]].any(axis=1))
+        matches = np.zeros(count, np.int64)
+        for n, least in needed.items():
+            matches[near] += (signature[near, n - STEP : n] == signature[i, n - STEP : n]).sum(axis=1)
+            near = near[matches[near] >= least]
+        if not len(near):
             continue
         own = number[begin[i] : begin[i] + size[i]]
         marked[own] = 1
-        both = np.add.reduceat(marked[number[begin[low] :]], begin[low:] - begin[low])
+        ends = np.cumsum(size[near])
+        theirs = number[np.repeat(begin[near] - ends + size[near], size[near]) + np.arange(ends[-1])]
+        both = np.add.reduceat(marked[theirs], ends - size[near])
         marked[own] = 0
-        similar = low + np.flatnonzero(new & (both >= THRESHOLD * (size[i] + size[low:] - both)))
+        similar = near[both >= THRESHOLD * (size[i] + size[near] - both)]
         partners[i] += copies[similar].sum()
         partners[similar] += copies[i]
         joined = np.unique(root[np.append(similar, i)])
@@ -219,7 +227,7 @@ def crowd_links(shared: DataFrame, crowds: DataFrame, texts: DataFrame, full: Da
     """
     key = F.struct(*KEY).alias("x")
     members = crowds.join(texts.select(key, "copies"), "x").join(full.select(key, "packed"), "x")
-    blocks = F.ceil(F.col("size") / BLOCK)
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES))
     dealt = shared.where(F.col("size") > CROWD).select("x", "band", blocks.alias("blocks"), F.pmod("x.text_a", blocks).alias("block"))
     met = dealt.join(members, "x").withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     met = met.withColumn("one", F.least("block", "with")).withColumn("other", F.greatest("block", "with")).drop("blocks", "with")
@@ -271,16 +279,21 @@ def near_duplicates(docs: DataFrame, keys: bool = False) -> DataFrame:
     texts = saved(
         rows.where("size(bands) > 0")
         .groupBy(*KEY)
-        .agg(F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")),
+        .agg(F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands"), F.any_value("n_bytes").alias("n_bytes"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")),
         "texts",
     )
+    sketches, rows = rows, saved(rows.select("doc_id", *KEY, (F.size("bands") == 0).alias("alone")), "text-keys")
+    discard(sketches)
     shared = saved(shared_buckets(texts), "shared-buckets")
     crowds = saved(shared.where(F.col("size") > CROWD).groupBy("x").agg(F.collect_set("band").alias("crowds")), "crowds")
     open_ = saved(likely(with_both(candidates(shared, crowds), texts, "signature")), "likely-pairs")
     ends = open_.select(F.explode(F.array("x", "y")).alias("x")).unionByName(crowds.select("x")).distinct().select("x.*")
+    sketches, texts = texts, saved(texts.select(*KEY, "copies", "first_id"), "distinct-texts")
+    discard(sketches)
     full = saved(normal_texts(docs).join(ends, KEY, "left_semi").dropDuplicates(KEY), "linked-texts")
     pairs = saved(proven(with_both(open_, full, "packed")), "links")
     crowded = saved(crowd_links(shared, crowds, texts, full), "crowd-links")
+    discard(full, shared)
     links = pairs.unionByName(crowded.where("x != y").select("x", "y").distinct())
     both = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y")))
     copies = texts.select(F.struct(*KEY).alias("x"), "copies", "first_id")
@@ -291,7 +304,7 @@ def near_duplicates(docs: DataFrame, keys: bool = False) -> DataFrame:
     found = found.join(first, "class").select(
         "x.*", "class_id", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("links")
     )
-    alone = F.size("bands") == 0
+    alone = F.col("alone")
     return rows.join(found, KEY, "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),

@@ -123,7 +123,7 @@ def without_copies(texts: list[str], labels: list[int]) -> tuple[list[str], list
         part = different[k : k + 100]
         hashes, begin = ngram_join.shingles(part)
         sets += map(np.unique, np.split(hashes, begin[1:]))
-        buckets += ngram_join.buckets(ngram_join.signatures(part)).tolist()
+        buckets += ngram_join.buckets(ngram_join.signatures(hashes, begin)).tolist()
     kinds, flat = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_inverse=True)
     sets = np.split(flat, np.cumsum([len(x) for x in sets])[:-1]) if sets else []
     marked, met = np.zeros(len(kinds), bool), {}
