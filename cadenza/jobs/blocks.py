@@ -14,8 +14,10 @@ from cadenza.jobs.etl import fresh_warehouse
 from cadenza.jobs.landing import parsed_log, parsed_songs
 from cadenza.jobs.warehouse import staging_events, staging_songs
 from cadenza.operators.match import match_plays
+from cadenza.operators.skew import join_dimension
 from cadenza.plans import etl, star
-from cadenza.plans.layout import broadcast_if_small
+from cadenza.plans.layout import BROADCAST_MAX_ROWS
+from cadenza.plans.reports import TOTAL, songplay_counts
 from cadenza.schemas import STAGING_EVENTS, STAGING_SONGS
 from cadenza.sources import landing as L
 from cadenza.sources import raw
@@ -74,8 +76,8 @@ def users_broadcast_join(spark: SparkSession, data_dir: str) -> DataFrame:
     within the row bound (the fact rows then never move)."""
     ev, ss = staging_events(spark, data_dir), staging_songs(spark, data_dir)
     facts = star.songplays_without_id(ev, ss)
-    users = broadcast_if_small(star.build_users(ev)).withColumnRenamed("level", "user_level")
-    return facts.join(users, "user_id")
+    users = star.build_users(ev).withColumnRenamed("level", "user_level")
+    return join_dimension(facts, users, "user_id", BROADCAST_MAX_ROWS)
 
 
 def play_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,40 +103,40 @@ def matched_play_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.songplays_without_id(staging_events(spark, data_dir), staging_songs(spark, data_dir))
 
 
-def _facts_and_songs(spark: SparkSession, data_dir: str):
-    ev, ss = staging_events(spark, data_dir), staging_songs(spark, data_dir)
-    return star.songplays_without_id(ev, ss), star.build_songs(ss), ev, ss
-
-
 def plays_with_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to every song row of their song_id; unmatched facts drop out."""
-    facts, songs, _, _ = _facts_and_songs(spark, data_dir)
-    return facts.drop("artist_id").join(songs, "song_id")
+    facts = star.songplays_without_id(staging_events(spark, data_dir), staging_songs(spark, data_dir))
+    songs = star.build_songs(staging_songs(spark, data_dir))
+    return join_dimension(facts.drop("artist_id"), songs, "song_id", BROADCAST_MAX_ROWS)
 
 
 def plays_with_songs_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to their song rows and to the time row of their start second."""
-    facts, songs, ev, _ = _facts_and_songs(spark, data_dir)
-    time = star.build_time(ev).withColumnRenamed("year", "time_year")
-    return facts.drop("artist_id").join(songs, "song_id").join(time, "start_time")
+    time = star.build_time(staging_events(spark, data_dir)).withColumnRenamed("year", "time_year")
+    return join_dimension(plays_with_songs(spark, data_dir), time, "start_time", BROADCAST_MAX_ROWS)
 
 
 def plays_with_song_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts reaching artists through each song's own artist_id, not the fact's."""
-    facts, songs, _, ss = _facts_and_songs(spark, data_dir)
-    artists = star.build_artists(ss).withColumnRenamed("location", "artist_location")
-    return facts.drop("artist_id").join(songs, "song_id").join(artists, "artist_id")
+    artists = star.build_artists(staging_songs(spark, data_dir)).withColumnRenamed("location", "artist_location")
+    return join_dimension(plays_with_songs(spark, data_dir), artists, "artist_id", BROADCAST_MAX_ROWS)
+
+
+def _counts_with_songs(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
+    """Plays counted per song (and ``by``) before they meet the song rows."""
+    ss = staging_songs(spark, data_dir)
+    return songplay_counts(staging_events(spark, data_dir), ss, ["song_id", *by]).join(star.build_songs(ss), "song_id")
 
 
 def plays_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined fact rows per song title (all titles, no limit)."""
-    return plays_with_songs(spark, data_dir).groupBy("title").agg(F.count(F.lit(1)).alias("count"))
+    return _counts_with_songs(spark, data_dir, []).groupBy("title").agg(F.sum("plays").cast("long").alias("count"))
 
 
 def duration_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed catalog duration of matched plays per hour of day (all hours, no limit)."""
-    j = plays_with_songs(spark, data_dir)
-    return j.groupBy(F.hour("start_time").alias("hour")).agg(F.sum("duration").alias("total_usage"))
+    usage = F.sum(F.col("plays") * F.col("duration")).cast(TOTAL).alias("total_usage")
+    return _counts_with_songs(spark, data_dir, ["hour"]).groupBy("hour").agg(usage)
 
 
 def event_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +149,5 @@ def match_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, ss = staging_events(spark, data_dir), staging_songs(spark, data_dir)
     p = star.plays(ev).select("song", "artist", "length")
     catalog = ss.withColumn("catalog_duration", F.col("duration"))
-    m = match_plays(p, catalog, keep=("song_id", "catalog_duration"), how="inner")
+    m = match_plays(p, catalog, keep=("song_id", "catalog_duration"), how="inner", split_hot_keys=True)
     return m.select("song", "artist", "song_id", F.abs(F.col("length") - F.col("catalog_duration")).alias("gap"))

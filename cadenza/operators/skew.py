@@ -43,7 +43,7 @@ def spread_hot_keys(
     """``big.join(small, condition, how)`` with the hot keys of ``big`` spread over several tasks.
 
     ``condition`` must be the equality of ``big_keys`` and ``small_keys``; the salt equality is
-    added to it. ``how`` is 'inner' or 'left' (big on the left).
+    added to it. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (big on the left).
     """
     n = partitions or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     hot = F.broadcast(hot_keys(big, big_keys, n))
@@ -86,3 +86,12 @@ def skew_safe_join(
     if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), condition, how)
     return spread_hot_keys(big, small, big_keys, small_keys, condition, how, partitions)
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, max_broadcast_rows: int) -> DataFrame:
+    """``facts.join(dimension, key)`` that stays balanced when one key holds a large share of the facts."""
+    other = dimension.withColumnRenamed(key, "_key")
+    joined = skew_safe_join(
+        facts, other, [F.col(key)], [F.col("_key")], F.col(key) == F.col("_key"), "inner", max_broadcast_rows
+    )
+    return joined.select(key, *[c for c in facts.columns + dimension.columns if c != key])

@@ -1,15 +1,14 @@
 """Publishing the star tables with a physical layout for joins and range scans.
 
-* songplays is bucketed by user_id and sorted on start_time inside each bucket, so grouping or
+* songplays is bucketed by user_id and sorted on start_time inside each file, so grouping or
   joining on the user needs no shuffle and time-range filters skip row groups by their min/max
-  statistics;
+  statistics; a bucket with a very active user is written by several tasks, each a range of time;
 * songs is bucketed by artist_id and sorted on song_id;
 * users, artists and time are range-partitioned and sorted on their keys, so key lookups and
   range filters read few files.
 
-Small dimensions are joined to the fact table by broadcast, which never moves the fact rows;
-``broadcast_if_small`` does that only after counting the dimension against a row bound, and
-otherwise leaves the join to the planner (sort-merge, with adaptive skew handling).
+Small dimensions are joined to the fact table by broadcast, which never moves the fact rows, after counting them
+against ``BROADCAST_MAX_ROWS``; larger ones by a join that spreads hot keys (``operators.skew.join_dimension``).
 """
 
 from __future__ import annotations
@@ -32,11 +31,11 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame, root: str, data
     spec = ALL_TABLES[name]
     fq = f"`{database}`.`{name}`"
     rows = df.select(*spec.columns)
-    writer_df = (
-        rows.repartition(buckets, spec.cluster_by)
-        if spec.cluster_by
-        else rows.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
-    )
+    if spec.cluster_by:
+        # In order of bucket and sort column, so a large bucket is cut into ranges and a task writes few files.
+        writer_df = rows.repartitionByRange(buckets, F.pmod(F.hash(spec.cluster_by), F.lit(buckets)), spec.sort_by)
+    else:
+        writer_df = rows.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
     w = writer_df.write.mode("overwrite").format("parquet").option("path", f"{root}/{name}")
     if spec.cluster_by:
         w = w.bucketBy(buckets, spec.cluster_by).sortBy(spec.sort_by)
@@ -53,8 +52,3 @@ def publish_star(spark: SparkSession, tables: dict[str, DataFrame], root: str, d
     names = {name: publish_table(spark, name, df, root, database, n) for name, df in tables.items()}
     return table_counts({name: spark.table(fq) for name, fq in names.items()})
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

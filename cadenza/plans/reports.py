@@ -24,14 +24,6 @@ from cadenza.plans.star import plays
 
 TOTAL = "decimal(28,0)"
 
-# Each question, in report order, with the name of its group key.
-QUESTIONS = (
-    ("top_songs", "title"),
-    ("top_usage_hours", "hour"),
-    ("top_artists", "name"),
-    ("top_users", "user_id"),
-)
-
 
 def count_songplays(songplays: DataFrame, by: list[str]) -> DataFrame:
     """Fact rows per key, as column ``plays``."""
@@ -69,7 +61,9 @@ def songplay_counts(
     if matched_only is None:
         matched_only = any(c in ("song_id", "artist_id") for c in by)
     how = "inner" if matched_only else "left"
-    m = match_plays(keyed, staging_songs, keep=("song_id", "artist_id"), tolerance=tolerance, how=how)
+    # Per user, a popular song keeps a row for each of its listeners.
+    hot = "user_id" in by
+    m = match_plays(keyed, staging_songs, keep=("song_id", "artist_id"), tolerance=tolerance, how=how, split_hot_keys=hot)
     return m.groupBy(*by).agg(F.sum("n").alias("plays"))
 
 

@@ -70,3 +70,36 @@ def test_marked_user_joins_agree_when_salted(spark, small_dir, monkeypatch):
     salted = (Counter(map(tuple, activity.upgrade_conversions(log).collect())),
               Counter(map(tuple, activity.churned_users(log).collect())))
     assert salted == expected and sum(expected[0].values()) > 0
+
+
+def test_joins_of_facts_to_dimensions_agree_when_salted(spark, tiny_dir, monkeypatch):
+    import cadenza.jobs.blocks as blocks
+    import cadenza.operators.match as match
+    from cadenza.plans import matching
+
+    jobs = [blocks.users_broadcast_join, blocks.plays_with_songs_and_time, blocks.plays_with_song_artists, blocks.match_distances]
+    rows = lambda: [Counter(map(tuple, job(spark, tiny_dir).collect())) for job in jobs]
+    gaps = lambda: Counter(map(tuple, matching.unmatched_plays(blocks.staging_events(spark, tiny_dir), blocks.staging_songs(spark, tiny_dir)).collect()))
+    expected, unmatched = rows(), gaps()
+    monkeypatch.setattr(blocks, "BROADCAST_MAX_ROWS", 1)
+    monkeypatch.setattr(match, "CATALOG_BROADCAST_MAX_ROWS", 1)
+    monkeypatch.setattr(matching, "CATALOG_BROADCAST_MAX_ROWS", 1)
+    assert rows() == expected and gaps() == unmatched and all(expected)
+
+
+def test_a_very_active_user_is_published_in_several_files(spark):
+    from cadenza.plans.layout import publish_star
+    from cadenza.schemas import SONGPLAYS
+    from cadenza.session import new_folder
+
+    start = F.expr("TIMESTAMP_NTZ'2020-01-01 00:00:00'") + F.col("id") * F.expr("INTERVAL '1' SECOND")
+    user = F.when(F.col("id") % 4 < 3, "busy").otherwise(F.concat(F.lit("u"), F.col("id") % 50))
+    known = {"songplay_id": F.col("id"), "start_time": start, "user_id": user}
+    plays = spark.range(20_000).select(*[known.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in SONGPLAYS.schema])
+    root = new_folder(spark, "layout")
+    name = "busy_" + root.rsplit("-", 1)[-1]
+    publish_star(spark, {"songplays": plays}, root, name, buckets=8)
+    busy = spark.table(f"`{name}`.songplays").where("user_id = 'busy'")
+    files = busy.groupBy(F.input_file_name()).agg(F.min("start_time").alias("a"), F.max("start_time").alias("b")).orderBy("a").collect()
+    assert len(files) > 3 and busy.count() == 15_000
+    assert all(x.b < y.a for x, y in zip(files, files[1:]))
