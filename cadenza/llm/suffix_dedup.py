@@ -11,6 +11,8 @@ one record for a run of strings with the same anchor is enough.
 3. The other runs of an anchor are cut from the texts and their suffixes sorted: a mergesort whose
    comparisons find the common extension of two suffixes by binary search over prefix polynomial
    hashes. Neighbours with ``LENGTH`` bytes in common are repeats, once their bytes prove it.
+4. An anchor in very many surroundings, such as a phrase that everyone uses, has more runs than one
+   task can hold. Its strings are counted by hash instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.frames import append, saved, short_batches, slices, texts_of
 from cadenza.llm.rolling import PrefixHashes, mixed
+from cadenza.operators.skew import spread_hot_keys
 from cadenza.shipping import ship
 
 ship(__name__)
@@ -34,6 +37,8 @@ PIECE = 8 << 20
 KEY = ["text_a", "text_b"]
 RUN = ["anchor", "run", "shape"]
 WINDOW_BYTES = 1 << 20
+# Different runs of one anchor that a single task compares at most.
+MOST_RUNS = 10_000
 
 
 def text_keys(texts: list[bytes]) -> list[np.ndarray]:
@@ -188,13 +193,38 @@ def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result(held)
 
 
-def cut_runs(part: pa.RecordBatch) -> Iterator[tuple]:
+def cut_runs(part: pa.RecordBatch) -> list[tuple]:
+    """The ``wanted`` runs of some texts: anchor, hash, shape and bytes of each."""
     import zstandard
 
+    rows = []
     for packed, wanted in zip(part.column("packed").to_pylist(), part.column("wanted").to_pylist()):
         text = zstandard.decompress(packed) if packed else b""
-        for x in wanted:
-            yield x["anchor"], x["run"], x["shape"], text[x["start"] : x["start"] + (x["shape"] >> 16) + LENGTH - 1]
+        rows += [(x["anchor"], x["run"], x["shape"], text[x["start"] : x["start"] + (x["shape"] >> 16) + LENGTH - 1]) for x in wanted]
+    return rows
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each wanted run."""
+    for part in slices(batches, "packed"):
+        if rows := cut_runs(part):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=RUN + ["bytes"])
+
+
+def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each string of each wanted run: its number in the run and the hashes of its whole and of its first half."""
+    for part in slices(batches, "packed", WINDOW_BYTES >> 4):
+        rows = cut_runs(part)
+        for i in range(0, len(rows), MOST_RUNS):
+            *run, texts = zip(*rows[i : i + MOST_RUNS])
+            run = [np.array(x, np.int64) for x in run]
+            hashes = PrefixHashes(np.frombuffer(b"".join(texts), np.uint8))
+            counts = run[2] >> 16
+            of = np.repeat(np.arange(len(texts)), counts)
+            k = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+            start = np.append(0, np.cumsum([len(x) for x in texts]))[of] + k
+            columns = [x[of] for x in run] + [k] + [mixed(hashes.of(start, n)).view(np.int64) for n in (LENGTH, LENGTH // 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=RUN + ["k", "whole", "half"])
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
@@ -210,6 +240,31 @@ def packed_texts(docs: DataFrame) -> DataFrame:
     return append(docs, "text", "text_a long, text_b long, packed binary", compute).drop("text")
 
 
+def cut_from(docs: DataFrame, kinds: DataFrame, cut, columns: str) -> DataFrame:
+    """What ``cut`` makes of the runs in ``kinds``, each taken from one of the texts that hold it."""
+    wanted = kinds.groupBy(F.col("at.text_a").alias("text_a"), F.col("at.text_b").alias("text_b")).agg(
+        F.collect_list(F.struct("anchor", "run", "shape", "at.start")).alias("wanted")
+    )
+    return packed_texts(docs.select("text")).join(wanted, KEY).mapInArrow(cut, "anchor long, run long, shape long, " + columns)
+
+
+def repeats_by_hash(strings: DataFrame) -> DataFrame:
+    """Stretches of repeated strings (``RUN, first, last``) among the single strings of runs.
+
+    A string is repeated if two different runs hold its hashes. A copy of a text gives the same run again, which doesn't count.
+    """
+    place, string = F.struct(*RUN, "k"), ["anchor", "whole", "half"]
+    again = strings.groupBy(*string).agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one <> other")
+    again = again.select(*[F.col(c).alias(f"{c}_again") for c in string])
+    same = [F.col(c) == F.col(f"{c}_again") for c in string]
+    mine, its = [F.col(c) for c in string], [F.col(f"{c}_again") for c in string]
+    found = spread_hot_keys(strings, again, mine, its, same[0] & same[1] & same[2], "left_semi")
+    # A run has at most LENGTH - ANCHOR + 1 strings.
+    found = found.groupBy(*RUN).agg(F.sort_array(F.collect_set("k")).alias("ks"))
+    edge = lambda step: F.filter("ks", lambda k: ~F.array_contains("ks", k + step))
+    return found.select(*RUN, F.inline(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))))
+
+
 def repeats(docs: DataFrame) -> DataFrame:
     """For each distinct text with repeated bytes, its key and ``spans``: the ``(start, stop)`` of repeats."""
     found = runs(docs)
@@ -218,27 +273,21 @@ def repeats(docs: DataFrame) -> DataFrame:
     kinds = saved(
         shared.groupBy(*RUN).agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "start")).alias("at")), "kinds-of-runs"
     )
-    mixed_anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = (
-        kinds.join(mixed_anchors, "anchor", "left_semi")
-        .groupBy(F.col("at.text_a").alias("text_a"), F.col("at.text_b").alias("text_b"))
-        .agg(F.collect_list(F.struct("anchor", "run", "shape", "at.start")).alias("wanted"))
-    )
-
-    def cut(batches):
-        for part in slices(batches, "packed"):
-            rows = list(cut_runs(part))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=RUN + ["bytes"])
-
-    texts = packed_texts(docs.select("text")).join(wanted, KEY).mapInArrow(cut, "anchor long, run long, shape long, bytes binary")
+    per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    few = per_anchor.where((F.col("kinds") > 1) & (F.col("kinds") <= MOST_RUNS)).select("anchor")
+    many = per_anchor.where(F.col("kinds") > MOST_RUNS).select("anchor")
+    texts = cut_from(docs, kinds.join(few, "anchor", "left_semi"), whole_runs, "bytes binary")
     texts = texts.groupBy(*RUN).agg(F.any_value("bytes").alias("bytes"))
-    partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    repeated = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         compare_runs, "anchor long, run long, shape long, first long, last long"
     )
+    if not many.isEmpty():
+        crowded = kinds.join(many, "anchor", "left_semi")
+        strings = saved(cut_from(docs, crowded, single_strings, "k long, whole long, half long"), "strings-of-common-anchors")
+        repeated = repeated.unionByName(repeats_by_hash(strings))
     wholly = kinds.where("n > 1").select(*RUN, F.lit(0).cast("long").alias("first"), (F.shiftright("shape", 16) - 1).alias("last"))
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("stop"))
-    return shared.join(partly.unionByName(wholly), RUN).groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
+    return shared.join(repeated.unionByName(wholly), RUN).groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def merge(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -276,5 +325,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         where = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
         return [pa.array(kept, pa.binary()), pa.array(removed, where), pa.array(sizes, pa.int64())]
 
-    marked = packed_texts(docs.drop("spans")).join(repeats(docs), KEY, "left")
-    return append(marked, "packed", added, compute).drop("packed", "spans", *KEY)
+    # Numbers stand for the names of the other columns meanwhile, so that none clashes with a name used here.
+    others = [c for c in docs.columns if c.lower() not in ("text", "kept", "removed", "n_bytes")]
+    numbered = docs.select("text", *[F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(others)])
+    done = append(packed_texts(numbered).join(repeats(docs), KEY, "left"), "packed", added, compute)
+    return done.select(*[F.col(str(i)).alias(c) for i, c in enumerate(others)], "kept", "removed", "n_bytes")

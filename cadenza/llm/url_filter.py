@@ -3,9 +3,9 @@
 URLs that the rules allow and URLs that they block each train a character model: the chance of a
 character after the four before it, smoothed with ever shorter contexts (Witten-Bell: a context
 counts for as much as it was seen, against one part for the shorter one). A URL is judged by the
-difference of its log-likelihoods under both models, per character. The dividing value is
-calibrated on the URLs that the rules decide. All of it is counting, joining and arithmetic in
-DataFrame functions; the counts cover every URL that a rule decides.
+difference of its log-likelihoods under both models, per character. One in ``HELD_OUT`` of the URLs
+that the rules decide trains no model: these calibrate the dividing value. All of it is counting,
+joining and arithmetic in DataFrame functions, over every URL that a rule decides.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from cadenza.llm.frames import saved
 ORDER = 5  # characters of the longest gram: the context and the character it predicts
 BEFORE, AFTER, ANY = "\x02", "\x03", "\x04"
 ALPHABET = 256
+HELD_OUT = 4
 
 
 class Rule(NamedTuple):
@@ -105,22 +106,23 @@ def gram_scores(known: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def score_urls(urls: DataFrame) -> DataFrame:
-    """The mean score per character of each row of ``urls`` (distinct ``host, path``).
+    """``urls`` (distinct ``host, path``) with the mean score per character of each as ``score``.
 
-    ``allowed`` and ``blocked`` say how many such URLs the rules allow or block.
+    ``allowed`` and ``blocked`` say how many such URLs the rules allow or block. ``held_out`` ones train no model.
     """
-    cut = urls.select("host", "path", "allowed", "blocked", F.explode(grams(F.concat("host", "path"))).alias("gram"))
-    counted = cut.groupBy("gram").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
-    scored = cut.join(gram_scores(counted, counted), "gram")
-    return scored.groupBy("host", "path").agg(
-        F.avg("score").alias("score"), F.first("allowed").alias("allowed"), F.first("blocked").alias("blocked")
-    )
+    # A number stands for the URL beside each of its characters; written once, it stays the same.
+    urls = saved(urls.withColumn("number", F.monotonically_increasing_id()), "urls")
+    cut = urls.select("number", "held_out", "allowed", "blocked", F.explode(grams(F.concat("host", "path"))).alias("gram"))
+    trains = lambda kind: F.sum(F.when(F.col("held_out"), 0).otherwise(F.col(kind))).alias(kind)
+    counted = cut.groupBy("gram").agg(trains("allowed"), trains("blocked"))
+    scored = cut.select("number", "gram").join(gram_scores(counted, counted), "gram")
+    return urls.join(scored.groupBy("number").agg(F.avg("score").alias("score")), "number").drop("number")
 
 
 def dividing_score(scores: DataFrame) -> float:
-    """Halfway between the mean scores of allowed and of blocked URLs; 0 when the rules decide none of one kind."""
+    """Halfway between the mean scores of held-out allowed and blocked URLs; 0 when there are none of one kind."""
     means = [F.sum(F.col("score") * F.col(kind)) / F.nullif(F.sum(kind), F.lit(0)) for kind in ("allowed", "blocked")]
-    allowed, blocked = scores.agg(*means).first()
+    allowed, blocked = scores.where("held_out").agg(*means).first()
     return 0.0 if allowed is None or blocked is None else (allowed + blocked) / 2
 
 
@@ -133,14 +135,14 @@ def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     an empty table gives no rows.
     """
     host, path = split_url(F.col("url"))
-    judged = pages.withColumns({"host": host, "path": path}).withColumn("decided", decide(F.col("host"), F.col("path"), rules))
-    of = lambda verdict: F.count_if(F.col("decided.verdict") == verdict)
+    judged = pages.withColumns({"host": host, "path": path}).withColumn("rule", decide(F.col("host"), F.col("path"), rules))
+    of = lambda verdict: F.count_if(F.col("rule.verdict") == verdict)
     urls = judged.groupBy("host", "path").agg(of("allow").alias("allowed"), of("block").alias("blocked"))
+    urls = urls.withColumn("held_out", F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0)
     scores = saved(score_urls(urls), "url-scores")
     likely = F.when(F.col("score") >= dividing_score(scores), "allow").otherwise("block")
     return (
-        judged.drop("score", "rule", "verdict")
+        judged.drop("score", "verdict")
         .join(scores.select("host", "path", "score"), ["host", "path"])
-        .withColumns({"rule": F.col("decided.name"), "verdict": F.coalesce("decided.verdict", likely)})
-        .drop("decided")
+        .withColumns({"rule": F.col("rule.name"), "verdict": F.coalesce("rule.verdict", likely)})
     )

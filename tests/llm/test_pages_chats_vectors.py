@@ -49,6 +49,33 @@ def test_rules_decide_by_the_longest_fit_and_models_by_likeness(spark):
     assert (rows[None].host, rows[None].path, rows["no url"].host) == ("", "", "")
 
 
+def test_character_scores_match_plain_counting(spark):
+    urls = [("a.com", "/x", 2, 0, False), ("b.com", "/xy", 0, 1, False), ("a.com", "/y", 3, 0, True), ("", "", 0, 0, False)]
+    got = {(r.host, r.path): r.score for r in url_filter.score_urls(spark.createDataFrame(urls, "host string, path string, allowed long, blocked long, held_out boolean")).collect()}
+    cut = lambda t: [("\x02" * 4 + t + "\x03")[i : i + 5] for i in range(len(t) + 1)]
+    chance = lambda gram, kind: _chance(gram, [(g, u[kind]) for u in urls if not u[4] for g in cut(u[0] + u[1])])
+    for host, path, *_ in urls:
+        scores = [math.log(chance(g, 2) / chance(g, 3)) for g in cut(host + path)]
+        assert abs(got[host, path] - sum(scores) / len(scores)) < 1e-9
+
+
+def _chance(gram, seen):
+    p = 1 / url_filter.ALPHABET
+    for n in range(1, 6):
+        hits = sum(c for g, c in seen if g[-n:] == gram[-n:])
+        p = (hits + p) / (sum(c for g, c in seen if g[-n:-1] == gram[-n:-1]) + 1)
+    return p
+
+
+def test_urls_keep_odd_columns_rows_and_lengths(spark):
+    rows = [("http://a.com/" + "é/" * 20_000, "k", 1), ("http://a.com/x", "k", 2), ("http://a.com/x", "k", 2), (None, None, None)]
+    pages = spark.createDataFrame(rows, "url string, decided string, number int")
+    rules = [url_filter.Rule("block", "b.com", "/")]
+    got = url_filter.filter_urls(pages, rules)
+    assert sorted((r.decided, r.number) for r in got.collect() if r.url) == [("k", 1), ("k", 2), ("k", 2)] and got.count() == 4
+    assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
 def test_archives_hold_one_sound_member_per_page(spark):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", "x" * 300_000), (5, "u", "")]
     folder = new_folder(spark, "archive-test")

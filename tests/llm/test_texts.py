@@ -42,6 +42,19 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == dict(enumerate(left))
 
 
+def test_common_anchors_in_many_surroundings_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MOST_RUNS", 3)
+    phrase, longer = prose(40, 14), prose(41, 50)
+    texts = [prose(50 + k, 40) + " " + phrase + " " + prose(80 + k, 40) for k in range(12)]
+    texts += [prose(110 + k, 30) + longer + prose(140 + k, 30) for k in range(12)]
+    texts += [texts[0], texts[3][100:], prose(110, 30)[-20:] + longer[:190], None]
+    rows = [(i, t, "a", i, "b", -i) for i, t in enumerate(texts)]
+    docs = table(spark, rows, "doc_id long, text string, packed string, spans int, text_a string, anchor int")
+    got = suffix_dedup.remove_repeats(docs).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == dict(enumerate(repeated_bytes([(t or "").encode() for t in texts], suffix_dedup.LENGTH)))
+    assert all((r.packed, r.spans, r.text_a, r.anchor) == ("a", r.doc_id, "b", -r.doc_id) for r in got)
+
+
 def test_removed_and_kept_bytes_make_up_the_text(spark):
     text = prose(6, 50)
     row = suffix_dedup.remove_repeats(table(spark, [(1, prose(7, 9) + text), (2, text)])).where("doc_id = 1").first()
