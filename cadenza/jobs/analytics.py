@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.jobs.warehouse import staging_events, staging_songs
 from cadenza.plans import activity as A
 from cadenza.plans import matching as M
-from cadenza.plans import communities, playback, statements
+from cadenza.plans import charts, communities, playback, statements, subscriptions
 from cadenza.plans import star
 from cadenza.plans.activity import real_user
 from cadenza.plans.reports import songplay_counts
@@ -130,6 +130,21 @@ def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return playback.peak_concurrent(playback.played_spans(raw.listen_log(spark, data_dir)))
 
 
+def shared_account_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose songs stream in more than one session at the same moment, and for how long."""
+    return playback.shared_accounts(playback.played_spans(raw.listen_log(spark, data_dir)))
+
+
+def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's 100 most played songs, with their rank the week before, best rank and weeks on the chart."""
+    return charts.weekly_chart(raw.listen_log(spark, data_dir))
+
+
+def paid_subscriber_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying users at the start and end of each month, and those who joined, changed or left between."""
+    return subscriptions.paid_movements(raw.listen_log(spark, data_dir))
+
+
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each song's plays that the listener's next song cut short."""
     return playback.skip_rates(raw.listen_log(spark, data_dir))

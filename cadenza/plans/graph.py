@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
-    """edges: (src, dst, weight). Returns (vertex, rank) over every vertex on an edge.
+def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+    """edges: (src, dst, weight). Returns (vertex, rank) over every vertex on an edge and all in the one column of ``vertices``.
 
     Each step is checkpointed, since it uses the ranks before it twice. Fails if the ranks still move by
     ``tol`` or more after ``max_iter`` steps.
     """
-    vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct().checkpoint()
+    on_edges = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v")))
+    vertices = (on_edges if vertices is None else on_edges.union(vertices)).distinct().checkpoint()
     n = vertices.count()
     if n == 0:
         return vertices.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"))

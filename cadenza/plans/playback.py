@@ -1,4 +1,4 @@
-"""What happens while songs play: how many stream at once, and which ones are cut short.
+"""What happens while songs play: how many stream at once, for how many people, and which ones are cut short.
 
 Both rest on the next play of the same session, which ends the one before it.
 """
@@ -12,6 +12,7 @@ from cadenza.functions.calendar import floor_seconds
 from cadenza.functions.numbers import truncate_seconds
 from cadenza.operators.later import with_next_later
 from cadenza.operators.rows import distinct_rows
+from cadenza.plans.activity import real_user
 from cadenza.plans.star import plays
 
 SESSION = ["userId", "sessionId"]
@@ -30,17 +31,18 @@ def played_spans(log: DataFrame) -> DataFrame:
     return own.where("seconds >= 1").select(*SESSION, "begin", end.alias("end"))
 
 
-def running_total(changes: DataFrame, block: int) -> DataFrame:
+def running_total(changes: DataFrame, block: int, by: tuple[str, ...] = ()) -> DataFrame:
     """``changes`` (``second, change``, one row per second) with the sum of all changes up to each as ``now``.
 
     Sums inside a block of ``block`` seconds start from the total of the blocks before, of which there is one row each.
+    With ``by``, each of its values has sums of its own.
     """
     changes = changes.withColumn("block", F.floor(F.col("second") / block))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = changes.groupBy("block").agg(F.sum("change").alias("total"))
-    totals = totals.select("block", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carried"))
-    inside = F.sum("change").over(Window.partitionBy("block").orderBy("second"))
-    return changes.withColumn("inside", inside).join(totals, "block").select("second", (F.col("carried") + F.col("inside")).alias("now"))
+    before = Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = changes.groupBy(*by, "block").agg(F.sum("change").alias("total"))
+    totals = totals.select(*by, "block", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("carried"))
+    inside = F.sum("change").over(Window.partitionBy(*by, "block").orderBy("second"))
+    return changes.withColumn("inside", inside).join(totals, [*by, "block"]).select(*by, "second", (F.col("carried") + F.col("inside")).alias("now"))
 
 
 def peak_concurrent(spans: DataFrame) -> DataFrame:
@@ -63,6 +65,30 @@ def peak_concurrent(spans: DataFrame) -> DataFrame:
     return peaks.select(at.cast("date").alias("day"), (-F.col("top.fewer")).alias("peak_plays"), at.alias("peak_at"))
 
 
+def shared_accounts(spans: DataFrame) -> DataFrame:
+    """Users whose songs stream in several sessions at one moment: for how long, in how many sessions, and since when.
+
+    Spans of one session never count as sharing. Guests and spans without a user are left out. A user's time line is
+    cut into hours, so that a busy account is spread over tasks.
+    """
+    # Within a session only spans with the same start overlap.
+    own = spans.where(real_user()).groupBy(*SESSION, "begin").agg(F.max("end").alias("end")).where(F.col("end") > F.col("begin"))
+    edge = lambda at, change: F.struct(F.col(at).alias("second"), F.lit(change).alias("change"))
+    edges = own.select("userId", F.inline(F.array(edge("begin", 1), edge("end", -1))))
+    changes = edges.groupBy("userId", "second").agg(F.sum("change").alias("change"))
+    steps = with_next_later(running_total(changes, 3600, ("userId",)), ["userId"], "second", "next", block=3600)
+    lasts, shared = F.col("next") - F.col("second"), F.col("now") > 1
+    users = steps.where("now > 0").groupBy("userId").agg(
+        F.sum(lasts).alias("streamed_seconds"),
+        F.sum(F.when(shared, lasts)).alias("shared_seconds"),
+        F.max("now").cast("int").alias("most_sessions"),
+        F.min(F.when(shared, F.col("second"))).alias("first"),
+    )
+    at = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.col("first") * F.expr("INTERVAL '1' SECOND")
+    found = users.where("most_sessions > 1").withColumn("first_shared_at", at)
+    return found.withColumnRenamed("userId", "user_id").drop("first")
+
+
 def skip_rates(log: DataFrame) -> DataFrame:
     """Per exact song and artist text: plays, those followed by another in their session, and those it cut short.
 

@@ -68,8 +68,8 @@ def song_transitions(log: DataFrame) -> DataFrame:
 
 def artist_transitions(log_staged: DataFrame, staging_songs: DataFrame) -> DataFrame:
     """Weighted directed edges (src, dst, weight) between the artists of consecutive matched
-    plays in a session, for different artists, over distinct source rows."""
-    facts = songplays_without_id(distinct_rows(log_staged), staging_songs).where(F.col("artist_id").isNotNull())
+    plays in a session, for different artists. Repeated log rows must be gone before."""
+    facts = songplays_without_id(log_staged, staging_songs).where(F.col("artist_id").isNotNull())
     rows = facts.select("user_id", "session_id", "start_time", "song_id", "artist_id")
     s = scan_groups(rows, ["user_id", "session_id"], ["start_time", "song_id"], carry=["artist_id"])
     e = s.where(F.col("prev_artist_id").isNotNull() & (F.col("prev_artist_id") != F.col("artist_id")))
