@@ -320,6 +320,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Of rows that repeat both the ``doc_id`` and the words, one stays.
     """
     kept = near_duplicates(docs, keys=True).where("kept").select(F.col("doc_id").alias("_doc_id"), *KEY).distinct()
-    keyed = append(docs, "text", "text_a long, text_b long", lambda part: word_keys([normal(x) for x in texts_of(part.column("text"))]))
+    # Numbers stand for the names of the other columns meanwhile, so that none clashes with a name used here.
+    others = {c: str(i) for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    numbered = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(i) for c, i in others.items()])
+    keyed = append(numbered, "text", "text_a long, text_b long", lambda part: word_keys([normal(x) for x in texts_of(part.column("text"))]))
     same = keyed["doc_id"].eqNullSafe(kept["_doc_id"]) & (keyed["text_a"] == kept["text_a"]) & (keyed["text_b"] == kept["text_b"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", *KEY]).select(docs.columns)
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", *KEY]).select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm import ngram_join
@@ -29,6 +29,7 @@ from cadenza.shipping import ship
 ship(__name__)
 
 SAMPLE = 4000  # labelled texts to train on, at most
+SAMPLE_BYTES = 64 << 20
 FIELD_WORDS = 250_000  # about so many of their words fit the field, half from toxic texts
 BEGINNINGS = (4, 5, 6)
 ROUNDS, RATE, PENALTY = 30, 1.0, 1e-3
@@ -99,7 +100,7 @@ def word_features(text: str) -> set[str]:
 
 def toxic_words(texts: list[str], toxic: np.ndarray) -> set[str]:
     """Features whose share of toxic texts would be chance with less than 1 in 20, over all features."""
-    usual = min(max(float(toxic.mean()), 1e-6), 1 - 1e-6)
+    usual = min(max(float(toxic.mean()) if len(toxic) else 0.0, 1e-6), 1 - 1e-6)
     bad = Counter(f for text, label in zip(texts, toxic) if label for f in word_features(text))
     least = log(20 * max(1, len(bad)))
     bad = {f: n for f, n in bad.items() if n * log(1 / usual) > least}  # others are too rare to tell
@@ -261,11 +262,15 @@ def fit_scores(seen: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on up to ``SAMPLE`` texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) covers.
 
-    The sample is the one with the smallest hashes of ``doc_id``. Rows with a null label or text don't
+    The sample is the one with the smallest hashes of ``doc_id``. If its texts hold more than ``SAMPLE_BYTES``, the longest
+    are left out, as all of them meet in one process. Rows with a null label or text don't
     count. Without a labelled toxic text every text gets the same low score.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE)
-    rows = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toPandas()
+    rows = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+    size = F.octet_length("text")
+    so_far = F.sum(size).over(Window.orderBy(size, "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("bytes", so_far).where(F.col("bytes") <= SAMPLE_BYTES).drop("bytes").toPandas()
     rows = rows.sort_values(["doc_id", "text", "toxic"])
     return train(rows["text"].tolist(), [int(x > 0) for x in rows["toxic"]])
 
