@@ -22,7 +22,7 @@ from cadenza.shipping import ship
 
 ship(__name__)
 
-QUERIES_PER_BLOCK = 512
+QUERIES_PER_BLOCK, VECTORS_PER_PART = 512, 1 << 14
 # Parts of the lists read before each look at the bounds, and the part of the vectors that is few.
 DEPTHS, FEW = (0.25, 0.6), 0.02
 
@@ -132,11 +132,13 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     )
     asking = rows.where("asks")
     groups = max(1, -(-asking.count() // QUERIES_PER_BLOCK))
+    # Vectors move once. Queries are few beside them, so these are copied to every part.
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // VECTORS_PER_PART))
     packed = lambda name: F.struct("rows", "ids", "cells").alias(name)
-    held = blocks(rows, scale).select(packed("vectors"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
+    held = blocks(rows, scale).select(packed("vectors"), F.pmod(F.xxhash64("rows"), F.lit(parts)).cast("int").alias("part"))
     asked = blocks(asking.repartition(groups, "row"), scale)
-    asked = asked.select(packed("queries"), F.pmod(F.xxhash64("rows"), F.lit(groups)).cast("int").alias("part"))
-    found = held.repartition("part", F.xxhash64("vectors.rows")).join(asked, "part").select("vectors", "queries").mapInArrow(
+    asked = asked.select(packed("queries"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    found = held.repartition(parts, "part").join(asked, "part").select("vectors", "queries").mapInArrow(
         lambda pairs: search(pairs, k), "query_row long, query_id long, row long, vec_id long, score long"
     )
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")

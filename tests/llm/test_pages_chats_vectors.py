@@ -137,3 +137,14 @@ def test_archives_are_read_by_several_tasks(spark, monkeypatch):
     pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(24)], "page_id long, url string, html string").repartition(12)
     read = warc.read_archives(warc.write_archives(pages, folder), folder)
     assert read.select("page_id", F.spark_partition_id().alias("task")).groupBy("task").count().count() > 4 and read.count() == 24
+
+
+def test_many_parts_and_query_blocks_find_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=5)]) for i in range(300)], "vec_id long, embedding array<double>")
+    find = lambda: sorted(map(tuple, top_k.top_k(vectors.repartition(9, "vec_id"), F.col("vec_id") % 3 == 0, k=4).collect()))
+    whole = find()
+    monkeypatch.setattr(top_k, "QUERIES_PER_BLOCK", 7)
+    monkeypatch.setattr(top_k, "VECTORS_PER_PART", 11)
+    assert find() == whole and len(whole) == 400
+    assert top_k.top_k(vectors.limit(0), F.lit(True)).count() == 0
