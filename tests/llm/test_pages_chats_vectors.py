@@ -59,6 +59,14 @@ def test_character_scores_match_plain_counting(spark):
         assert abs(got[host, path] - sum(scores) / len(scores)) < 1e-9
 
 
+def test_grams_of_urls_are_never_copied_to_every_task(spark):
+    pages = spark.createDataFrame([(f"http://a{k}.com/{k}",) for k in range(50)], "url string")
+    judged = url_filter.filter_urls(pages, [url_filter.Rule("allow", "com", "/")])
+    urls = spark.createDataFrame([("a.com", "/x", 1, 0, False)], "host string, path string, allowed long, blocked long, held_out boolean")
+    for found in (judged, url_filter.score_urls(urls)):
+        assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _chance(gram, seen):
     p = 1 / url_filter.ALPHABET
     for n in range(1, 6):
