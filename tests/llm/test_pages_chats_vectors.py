@@ -112,6 +112,13 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert got[4] == "4 has this alone" and "very same" not in got[4]
 
 
+def test_boilerplate_is_found_between_any_two_pages_of_a_host(spark):
+    notice = "<p>these eight words stand on just two pages</p>"
+    pages = [(k, f"http://h/{k}", f"<p>text{k}</p>{notice if k in (0, 2999) else ''}") for k in range(3000)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"text{k}" for k in range(3000)}
+
+
 def test_top_k_matches_brute_force_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(x) for x in rng.normal(size=6).round(1)] for _ in range(400)]
