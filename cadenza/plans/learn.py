@@ -10,12 +10,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.factors import best_products, whole_ids
 from cadenza.plans.activity import real_user
 from cadenza.plans.star import PLAY_PAGE
 
@@ -114,32 +115,17 @@ def song_recommendations(play_counts: DataFrame, n: int = 10, rank: int = 16, se
     """play_counts: (user_id, song_id, plays) for matched plays. Returns (user_id, rank, song_id,
     score): the ``n`` best-scored songs each user has not played, from implicit-feedback ALS.
 
-    Each user is asked for ``n`` plus as many songs as they have played, so removing played
-    songs always leaves ``n`` (or every unplayed song): users up to the 99th percentile of
-    played songs are served in one pass, the rest in a second pass with their own bound.
+    Users and songs are numbered by Spark, and played songs are passed over while scoring, so neither
+    the names nor a list longer than ``n`` per user is ever held in one place.
     """
-    users = StringIndexer(inputCol="user_id", outputCol="u").fit(play_counts)
-    items = StringIndexer(inputCol="song_id", outputCol="i").fit(play_counts)
-    data = items.transform(users.transform(play_counts)).select(
-        F.col("u").cast("int").alias("u"), F.col("i").cast("int").alias("i"), F.col("plays").cast("float").alias("plays")
-    )
+    counts = play_counts.dropna(subset=["user_id", "song_id"]).checkpoint()
+    users = whole_ids(counts, "user_id", "u").checkpoint()
+    songs = whole_ids(counts, "song_id", "i").checkpoint()
+    data = counts.join(users, "user_id").join(songs, "song_id").select("u", "i", F.col("plays").cast("float").alias("plays")).checkpoint()
     model = ALS(userCol="u", itemCol="i", ratingCol="plays", implicitPrefs=True, rank=rank, maxIter=10,
                 regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop").fit(data)
-    played = data.groupBy("u").agg(F.count(F.lit(1)).alias("played"))
-    p99 = played.agg(F.percentile_approx("played", 0.99, 10_000)).collect()[0][0] or 0
-    top = played.agg(F.max("played")).collect()[0][0] or 0
-    recs = model.recommendForUserSubset(played.where(F.col("played") <= p99).select("u"), n + int(p99))
-    if top > p99:
-        recs = recs.unionByName(model.recommendForUserSubset(played.where(F.col("played") > p99).select("u"), n + int(top)))
-    flat = recs.select("u", F.explode("recommendations").alias("r")).select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score"))
-    unseen = flat.join(data.select("u", "i"), ["u", "i"], "left_anti")
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
-    ranked = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    back = Pipeline(
-        stages=[
-            IndexToString(inputCol="u_d", outputCol="user_id", labels=users.labelsArray[0]),
-            IndexToString(inputCol="i_d", outputCol="song_id", labels=items.labelsArray[0]),
-        ]
-    ).fit(ranked.limit(0).withColumn("u_d", F.lit(0.0)).withColumn("i_d", F.lit(0.0)))
-    named = back.transform(ranked.withColumn("u_d", F.col("u").cast("double")).withColumn("i_d", F.col("i").cast("double")))
-    return named.select("user_id", F.col("rank").cast("int").alias("rank"), "song_id", F.col("score").cast("double").alias("score"))
+    played = data.groupBy(F.col("u").alias("id")).agg(F.collect_set("i").alias("without"))
+    best = best_products(model.userFactors.join(played, "id"), model.itemFactors, n)
+    named = best.join(users, F.col("left_id") == F.col("u")).join(songs, F.col("right_id") == F.col("i"))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), "song_id"))
+    return named.select("user_id", place.cast("int").alias("rank"), "song_id", F.col("score").cast("double").alias("score"))
