@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.jobs.warehouse import staging_events, staging_songs
-from cadenza.operators.rows import distinct_rows
+from cadenza.operators.rows import distinct_records
 from cadenza.plans import graph, learn, sequences, sketches
 from cadenza.plans import star
 from cadenza.plans.reports import songplay_counts
@@ -54,7 +54,7 @@ def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of all played artists over the transitions between consecutive matched plays of a session."""
     # Repeats are told by the whole raw row: events that differ in a fraction of their length are two.
-    events, songs = coerce_events(distinct_rows(raw.listen_log(spark, data_dir))), staging_songs(spark, data_dir)
+    events, songs = coerce_events(distinct_records(raw.listen_log(spark, data_dir))), staging_songs(spark, data_dir)
     played = songplay_counts(events, songs, ["artist_id"]).where("artist_id is not null").select("artist_id")
     return graph.pagerank(sequences.artist_transitions(events, songs), played).select(F.col("vertex").alias("artist_id"), "rank")
 

@@ -12,6 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.operators.factors import whole_ids
+from cadenza.session import kept
+
+# Vertices (two numbers each) that may be copied to every task.
+VERTICES_BROADCAST_MAX_ROWS = 4_000_000
+
 
 def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
     """edges: (src, dst, weight). Returns (vertex, rank) over every vertex on an edge and all in the one column of ``vertices``.
@@ -25,13 +31,20 @@ def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float
     if n == 0:
         return vertices.select(F.col("v").alias("vertex"), F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p")).checkpoint()
     has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
-    ranks = vertices.select("v", F.lit(1.0 / n).alias("r")).join(has_out, "v", "left").checkpoint()
+    # Vertices go by numbers until the end.
+    names = whole_ids(vertices, "v", "id").join(has_out, "v", "left").checkpoint()
+    number = lambda x: names.select(F.col("v").alias(x), F.col("id").alias(f"{x}_id"))
+    norm = edges.join(out_w, "src").join(number("src"), "src").join(number("dst"), "dst")
+    # With all edges into a vertex in one task, each step moves one number per vertex.
+    norm = kept(norm.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), (F.col("weight") / F.col("w_out")).alias("p")).repartition("dst"), "edges")
+    ranks = names.select(F.col("id").alias("v"), F.lit(1.0 / n).alias("r"), "has_out").checkpoint()
+    few = n <= VERTICES_BROADCAST_MAX_ROWS
     for _ in range(max_iter):
         # Rank held by vertices without out-edges, spread over all vertices (one number).
         d = ranks.where(F.col("has_out").isNull()).agg(F.sum("r")).collect()[0][0] or 0.0
-        contrib = ranks.join(norm, ranks.v == norm.src).groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
+        known = ranks.select("v", "r")
+        contrib = norm.join(F.broadcast(known) if few else known, F.col("v") == norm.src).groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         nxt = (
             ranks.select("v", "has_out", F.col("r").alias("old"))
             .join(contrib, "v", "left")
@@ -47,4 +60,4 @@ def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float
             break
     else:
         raise RuntimeError(f"ranks still moved by {delta} after {max_iter} steps")
-    return ranks.select(F.col("v").alias("vertex"), F.col("r").alias("rank"))
+    return ranks.join(names.select("id", F.col("v").alias("vertex")), F.col("v") == F.col("id")).select("vertex", F.col("r").alias("rank"))

@@ -128,6 +128,14 @@ def test_features_take_any_number_of_pages(spark, tiny_dir):
         assert len(row.raw) == len(learn.SINGLE_FEATURES) + learn.PAGE_FEATURES
 
 
+def test_ranks_agree_when_vertices_are_too_many_to_copy(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 3), ("a", "d", 1)], "src string, dst string, weight long")
+    ranks = lambda: {r.vertex: round(r.rank, 9) for r in graph.pagerank(edges).collect()}
+    copied = ranks()
+    monkeypatch.setattr(graph, "VERTICES_BROADCAST_MAX_ROWS", 0)
+    assert ranks() == copied and len(copied) == 4
+
+
 def test_recommendations_are_unplayed(spark, small_dir):
     from cadenza.jobs.warehouse import staging_events, staging_songs
     from cadenza.plans.reports import songplay_counts
