@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.plans import reports as R
 from cadenza.plans import star
+from cadenza.session import kept
 from cadenza.sources import raw
 from cadenza.sources.coerce import coerce_events, coerce_songs
 from cadenza.sources.tables import written
@@ -95,15 +97,16 @@ def top_users_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four questions as one labelled result, from play counts taken once per question."""
+    """The four questions as one labelled result, from play counts per song and hour and per user."""
     ev, ss = staging_events(spark, data_dir), staging_songs(spark, data_dir)
     songs, artists, users = star.build_songs(ss), star.build_artists(ss), star.build_users(ev)
-    by_song = R.songplay_counts(ev, ss, ["song_id"])
+    by_hour = kept(R.songplay_counts(ev, ss, ["song_id", "hour"]), "plays")
+    by_song = by_hour.groupBy("song_id").agg(F.sum("plays").alias("plays"))
     parts = [
         R.labelled("top_songs", R.top_songs_from_counts(by_song, songs), "title", "count"),
         R.labelled(
             "top_usage_hours",
-            R.top_usage_hours_from_counts(R.songplay_counts(ev, ss, ["song_id", "hour"]), songs),
+            R.top_usage_hours_from_counts(by_hour, songs),
             "hour",
             "total_usage",
         ),
