@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import kept
+
 HOUR_MS = 3_600_000
 
 
@@ -27,6 +29,7 @@ def with_next_later(df: DataFrame, group: list[str], time: str, name: str, block
     Rows at one time share what follows. ``time`` is a whole number and ``block`` the span that one task looks at
     together. Nulls in ``group`` count as equal; rows without a time are left out.
     """
+    df = kept(df, "times")
     start = F.col(time) - F.pmod(time, F.lit(block))
     times = df.where(F.col(time).isNotNull()).select(*group, time).distinct().withColumn("_block", start)
     firsts = times.groupBy(*group, "_block").agg(F.min(time).alias("_first"))

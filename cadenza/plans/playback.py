@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.calendar import floor_seconds
 from cadenza.functions.numbers import truncate_seconds
 from cadenza.operators.later import with_next_later
-from cadenza.operators.rows import distinct_rows
+from cadenza.operators.rows import distinct_records
 from cadenza.plans.activity import real_user
 from cadenza.plans.star import plays
 
@@ -25,7 +25,7 @@ def played_spans(log: DataFrame) -> DataFrame:
 
     A play ends after its length or when the session's next one starts. Plays without a whole second are left out.
     """
-    own = plays(distinct_rows(log)).select(*SESSION, floor_seconds("ts").alias("begin"), truncate_seconds("length").alias("seconds"))
+    own = plays(distinct_records(log)).select(*SESSION, floor_seconds("ts").alias("begin"), truncate_seconds("length").alias("seconds"))
     end = F.least(F.col("begin") + F.least("seconds", F.lit(LAST_SECOND)).cast("long"), "next", F.lit(LAST_SECOND))
     own = with_next_later(own, SESSION, "begin", "next", block=3600)
     return own.where("seconds >= 1").select(*SESSION, "begin", end.alias("end"))
@@ -94,7 +94,7 @@ def skip_rates(log: DataFrame) -> DataFrame:
 
     A play's successor is the session's next play with a strictly later time, so plays at one moment share theirs.
     """
-    own = plays(distinct_rows(log)).select(*SESSION, "ts", "song", "artist", truncate_seconds("length").alias("seconds"))
+    own = plays(distinct_records(log)).select(*SESSION, "ts", "song", "artist", truncate_seconds("length").alias("seconds"))
     known = with_next_later(own, SESSION, "ts", "next").where(F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("seconds").isNotNull())
     counts = known.groupBy("song", "artist").agg(
         F.count("*").alias("plays"),
