@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.jobs.warehouse import staging_events, staging_songs
-from cadenza.operators.rows import distinct_rows, repeated_rows
+from cadenza.operators.rows import distinct_records, repeated_rows
 from cadenza.plans import quality as Q
 from cadenza.plans import star
 from cadenza.schemas import STAGING_EVENTS, STAGING_SONGS, STAR
@@ -48,4 +48,4 @@ def duplicate_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct log row once (not written)."""
-    return distinct_rows(raw.listen_log(spark, data_dir))
+    return distinct_records(raw.listen_log(spark, data_dir))
