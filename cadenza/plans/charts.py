@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.calendar import epoch_ms_to_start_time, week_start
-from cadenza.operators.rows import distinct_rows
+from cadenza.operators.rows import distinct_records
 from cadenza.plans.star import plays
 
 SONG = ["song", "artist"]
@@ -18,7 +18,7 @@ def weekly_chart(log: DataFrame, places: int = 100) -> DataFrame:
     A song is its exact title and artist text; ties go to the smaller text. Only the charts themselves are compared over
     time: a week's other songs are dropped inside the tasks that counted them.
     """
-    own = plays(distinct_rows(log)).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    own = plays(distinct_records(log)).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
     counts = own.groupBy(week_start(epoch_ms_to_start_time("ts")).alias("week_start"), *SONG).agg(F.count("*").alias("plays"))
     place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("plays"), *SONG))
     chart = counts.withColumn("rank", place).where(F.col("rank") <= places)

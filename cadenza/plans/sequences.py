@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.calendar import epoch_ms_to_start_time
-from cadenza.operators.rows import distinct_rows
+from cadenza.operators.rows import distinct_records
 from cadenza.operators.sequence import scan_groups
 from cadenza.plans.activity import real_user
 from cadenza.plans.star import PLAY_PAGE, songplays_without_id
@@ -46,7 +46,7 @@ def user_level_history(events: DataFrame) -> DataFrame:
 def play_gaps(log: DataFrame) -> DataFrame:
     """(level, gap_seconds): seconds since the same user's previous play, after removing
     repeated rows; labelled with the later play's level."""
-    plays = distinct_rows(log).where((F.col("page") == PLAY_PAGE) & real_user()).select("userId", "ts", "level")
+    plays = distinct_records(log).where((F.col("page") == PLAY_PAGE) & real_user()).select("userId", "ts", "level")
     s = scan_groups(plays, ["userId"], ["ts"], carry=["ts"])
     return s.where(F.col("prev_ts").isNotNull()).select(
         "level", ((F.col("ts") - F.col("prev_ts")) / F.lit(1000.0)).alias("gap_seconds")
@@ -55,7 +55,7 @@ def play_gaps(log: DataFrame) -> DataFrame:
 
 def song_transitions(log: DataFrame) -> DataFrame:
     """Counts of consecutive (song, artist) pairs among a session's plays, repeats removed."""
-    plays = distinct_rows(log).where(
+    plays = distinct_records(log).where(
         (F.col("page") == PLAY_PAGE) & F.col("song").isNotNull() & F.col("artist").isNotNull()
     ).select("userId", "sessionId", "ts", "itemInSession", "song", "artist")
     s = scan_groups(plays, ["userId", "sessionId"], ["ts", "itemInSession"], carry=["song", "artist"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.calendar import epoch_ms_to_start_time, event_day
 from cadenza.functions.numbers import truncate_seconds
 from cadenza.operators.match import match_plays
-from cadenza.operators.rows import distinct_rows
+from cadenza.operators.rows import distinct_records
 from cadenza.plans.star import plays
 
 
@@ -36,7 +36,7 @@ def longest_streak(df: DataFrame, group: list[str], day: str) -> DataFrame:
 
 def year_review(log: DataFrame) -> DataFrame:
     """Per listener and calendar year: plays, seconds, favourite artist and song, and the longest run of days with a play."""
-    own = plays(distinct_rows(log)).where(listener()).select(
+    own = plays(distinct_records(log)).where(listener()).select(
         F.col("userId").alias("user_id"),
         event_day(epoch_ms_to_start_time("ts")).alias("day"),
         truncate_seconds("length").alias("length"),
@@ -60,7 +60,7 @@ def payout_shares(log: DataFrame, catalog: DataFrame) -> DataFrame:
     counted per listener, month and match key before they meet the catalog.
     """
     keys = ["user_id", "month", "song", "artist", "length"]
-    own = plays(distinct_rows(log)).where(listener()).select(
+    own = plays(distinct_records(log)).where(listener()).select(
         F.col("userId").alias("user_id"),
         F.trunc(event_day(epoch_ms_to_start_time("ts")), "month").alias("month"),
         "song",
