@@ -5,6 +5,7 @@ from __future__ import annotations
 from cadenza.jobs import analytics, checks, etl, models, warehouse
 from cadenza.operators import rows
 from cadenza.plans import matching
+from cadenza.sources import raw
 
 
 def log_readings(df) -> int:
@@ -52,3 +53,10 @@ def test_normalised_matches_are_counted_apart_from_exact_ones(spark):
 
 def test_normalised_and_exact_matches_share_their_play_counts(spark, tiny_dir):
     assert log_readings(analytics.match_normalization_gain(spark, tiny_dir)) == 0
+
+
+def test_larger_tables_are_searched_for_repeats_by_more_tasks(spark, tiny_dir, monkeypatch):
+    log = raw.listen_log(spark, tiny_dir)
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", log.count() // 20)
+    for search in (rows.distinct_records, rows.repeated_rows):
+        assert search(log).rdd.getNumPartitions() >= 20
