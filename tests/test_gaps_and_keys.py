@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from cadenza.plans import gaps, graph, landed, playback
 
 
@@ -40,3 +42,22 @@ def test_vertices_without_an_edge_have_a_rank(spark):
     got = {r.vertex: r.rank for r in graph.pagerank(edges, spark.createDataFrame([("a",), ("c",)], "v string")).collect()}
     c = 0.05 / (1 - 0.85 / 3)  # the teleport term and its own share of the rank it gives away
     assert abs(got["c"] - c) < 1e-8 and abs(sum(got.values()) - 1) < 1e-8
+
+
+def test_a_line_without_its_values_keeps_keys_and_types(spark):
+    # Made-up lines with keys, values and brackets that are easily taken for one another.
+    lines = [
+        '{"a": 1, ":": "y", ":x" : "\\": 2,", "b1": -7, "c": 1.50, "d": 2e3, "e": -0.0, "f": null, "g": true, "h": false}',
+        '  {"a":{"b":[1,"x:",{"c":2}],"d":"}"},"e":[],"f":{},"g":["]",3.5],"":0,"a":"1","k\\u0041":12345678901234567890}  ',
+        '{"n": NaN, "i": -Infinity, "s": "", "t": "a\\\\"}',
+        "{}",
+    ]
+    df = spark.createDataFrame([(x,) for x in lines], "body string")
+
+    def found(body):
+        return F.transform(landed.top_level_values(body), lambda x: F.struct(landed.key_text(x["key"]), landed.value_type(x["value"])))
+
+    for row in df.select(found(F.col("body")).alias("full"), found(landed.shape(F.col("body"))).alias("short")).collect():
+        assert row.full == row.short
+    same = spark.createDataFrame([('{"a": 12, "b": "x", "c": 1.5}',), ('{"a": 7, "b": "", "c": 20.25}',)], "body string")
+    assert same.select(landed.shape(F.col("body"))).distinct().count() == 1
