@@ -1,10 +1,8 @@
 """Mine hard negatives: vectors of another label that score almost as high as an anchor's positives.
 
-Vectors lie in blocks, one array per dimension. An anchor reads the dimensions of a block in order of its own
-components' size, the largest first. What it has read of every vector, with the least and the most that the
-dimensions left can add (from each one's smallest and largest value in the block), bounds the scores. Vectors that
-the bounds rule out leave the set of candidates, so later dimensions are read for fewer and fewer of them,
-and the scores of those that remain to the end are exact.
+Vectors lie in blocks, one array per dimension, and anchors in smaller ones. Where two blocks meet, one matrix product
+gives the scores of all their pairs, in the smallest number type that holds every sum exactly. Only the best rows of
+each anchor leave the block.
 
 The search goes over the blocks twice: for the positives of each anchor, then for the negatives in the window
 of scores that each positive opens.
@@ -12,8 +10,6 @@ of scores that each positive opens.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +23,6 @@ ship(__name__)
 
 BLOCK_ROWS = 4096  # vectors of a block
 ANCHORS = 512  # anchors that visit a block together
-STEP = 8  # dimensions read between two looks at the bounds
 
 KEYS = ["row", "vec_id", "label"]
 FOUND = "anchor long, anchor_id long, nth int, row long, vec_id long, score long"
@@ -66,52 +61,6 @@ def unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.frombuffer(block[c], np.int64).reshape(-1, block["size"]) for c in ("keys", "cells"))
 
 
-Wanted = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-def scan(cells: np.ndarray, low: np.ndarray, high: np.ndarray, anchor: np.ndarray, rows: np.ndarray, wanted: Wanted) -> tuple[np.ndarray, np.ndarray]:
-    """Those of ``rows`` that stay wanted until all dimensions are read, and their scores.
-
-    ``wanted`` gets lower and upper bounds of the scores of all rows left, and says which ones can still matter.
-    """
-    order = np.argsort(-np.abs(anchor), kind="stable")
-    order = order[: np.count_nonzero(anchor)]
-    weights = anchor[order]
-    ends = np.stack([weights * low[order], weights * high[order]])
-    least, most = (np.append(np.cumsum(x[::-1])[::-1], 0) for x in (ends.min(axis=0), ends.max(axis=0)))
-    score = np.zeros(len(rows), cells.dtype)
-    for first in range(0, len(order), STEP):
-        after = min(first + STEP, len(order))
-        score += weights[first:after] @ cells[np.ix_(order[first:after], rows)]
-        kept = wanted(score + least[after], score + most[after])
-        rows, score = rows[kept], score[kept]
-    return rows, score
-
-
-def highest(k: int) -> Wanted:
-    """Rows that can be among the ``k`` highest scores."""
-    return lambda low, high: high >= np.partition(low, -k)[-k] if len(low) > k else np.ones(len(low), bool)
-
-
-def highest_within(k: int, bottoms: np.ndarray, tops: np.ndarray) -> Wanted:
-    """Rows that can be among the ``k`` highest scores between one of ``bottoms`` and its top."""
-    bottoms, tops = bottoms[:, None], tops[:, None]
-
-    def wanted(low, high):
-        need = bottoms
-        if len(low) >= k:
-            inside = np.where((low >= bottoms) & (high <= tops), low, bottoms)
-            need = np.partition(inside, -k, axis=1)[:, -k:][:, :1]
-        return ((high >= need) & (low <= tops)).any(axis=0)
-
-    return wanted
-
-
-def best(rows: np.ndarray, score: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` highest scores, ties by smaller id."""
-    return np.lexsort((keys[0][rows], keys[1][rows], -score))[:k]
-
-
 def visit(pairs, k: int, window: tuple[int, int] | None):
     """For each block of vectors, what the anchors beside it find there.
 
@@ -126,26 +75,23 @@ def visit(pairs, k: int, window: tuple[int, int] | None):
             cells, anchors = (np.pad(x, ((0, width - len(x)), (0, 0))) for x in (cells, anchors))
             size = float(np.abs(cells).max(initial=0)) * float(np.abs(anchors).max(initial=0)) * width
             kind = np.float32 if size < 1 << 23 else np.float64 if size < 1 << 52 else np.int64  # sums are exact
-            cells, anchors = cells.astype(kind), np.ascontiguousarray(anchors.T.astype(kind))
-            low, high = cells.min(axis=1), cells.max(axis=1)
+            scores = np.ascontiguousarray(anchors.T, kind) @ cells.astype(kind)
             found = []
-            for anchor, (row, vec_id, label, *positives) in zip(anchors, asking.T):
+            for score, (row, vec_id, label, *positives) in zip(scores, asking.T):
                 if window is None:
+                    bottoms, tops = score.min(keepdims=True), score.max(keepdims=True)
                     rows = np.flatnonzero((keys[2] == label) & (keys[0] != row))
-                    rows, score = scan(cells, low, high, anchor, rows, highest(k))
-                    parts = [(0, rows, score)]
                 else:
-                    scores = np.array(positives)
-                    bottoms, tops = -(-window[0] * scores // 100), window[1] * scores // 100
-                    if (bottoms > tops).all():
-                        continue
-                    rows, score = scan(cells, low, high, anchor, np.flatnonzero(keys[2] != label), highest_within(k, bottoms, tops))
-                    inside = [(score >= a) & (score <= b) for a, b in zip(bottoms, tops)]
-                    parts = [(i, rows[x], score[x]) for i, x in enumerate(inside)]
-                for nth, rows, score in parts:
-                    top = best(rows, score, keys, k)
-                    at = rows[top]
-                    found.append((np.full(len(at), row), np.full(len(at), vec_id), np.full(len(at), nth), keys[0][at], keys[1][at], score[top]))
+                    near = np.array(positives)
+                    bottoms, tops = -(-window[0] * near // 100), window[1] * near // 100
+                    rows = np.flatnonzero((score >= bottoms.min()) & (score <= tops.max()) & (keys[2] != label))
+                rows = rows[np.lexsort((keys[0][rows], keys[1][rows], -score[rows]))]  # ties by smaller id
+                falling = -score[rows]
+                firsts, ends = np.searchsorted(falling, -tops), np.searchsorted(falling, -bottoms, "right")
+                for nth, (first, end) in enumerate(zip(firsts, np.minimum(ends, firsts + k))):
+                    if first < end:
+                        at = rows[first:end]
+                        found.append((np.full(len(at), row), np.full(len(at), vec_id), np.full(len(at), nth), keys[0][at], keys[1][at], score[at]))
             if found:
                 columns = [np.concatenate(x).astype(np.int32 if i == 2 else np.int64) for i, x in enumerate(zip(*found))]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=[x.split()[0] for x in FOUND.split(", ")])

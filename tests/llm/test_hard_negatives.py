@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +51,24 @@ def test_huge_values_keep_exact_scores(spark):
     rows = [(50, [2.0**20, 1.0], 1, ""), (1, [2.0**20, 1.0], 1, ""), (2, [2.0**19 + 2.0**-8, 0.0], 2, ""), (3, [2.0**19, 0.0], 2, "")]
     got = H.mine(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 50)
     assert sorted(map(tuple, got.collect())) == plain(rows, 5, 3)
+
+
+def test_a_block_is_searched_in_about_the_time_that_sorting_its_scores_takes():
+    def least(run) -> float:
+        times = []
+        for _ in range(3):
+            before = time.process_time()
+            run()
+            times.append(time.process_time() - before)
+        return min(times)
+
+    def packed(keys, cells) -> dict:
+        return {"size": cells.shape[1], "keys": keys.tobytes(), "cells": cells.tobytes()}
+
+    cells = np.random.default_rng(1).integers(-80, 80, (64, H.BLOCK_ROWS))
+    keys = np.stack([np.arange(H.BLOCK_ROWS), np.arange(H.BLOCK_ROWS), np.arange(H.BLOCK_ROWS) % 10])
+    scores = cells[:, : H.ANCHORS].T @ cells
+    asking = np.concatenate([keys[:, : H.ANCHORS], np.sort(scores, axis=1)[:, -6:-1].T])
+    pair = pa.RecordBatch.from_pylist([{"vectors": packed(keys, cells), "anchors": packed(asking, cells[:, : H.ANCHORS])}])
+    sorting = least(lambda: np.sort(scores.astype(np.float32), axis=1))
+    assert least(lambda: list(H.visit([pair], 3, (50, 95)))) < 60 * sorting
